@@ -38,19 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep run state write there.  The folder must be
-    set by the cluster (or by a test); a job never invents a machine-local one.
+    set by the cluster (or by a test) when the session starts; a job never
+    invents a machine-local one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        raise RuntimeError("spark.checkpoint.dir is not set; start the session with a shared folder")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", fallback)
-    return checkpoint_dir(spark)

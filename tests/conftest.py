@@ -25,9 +25,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[4]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gateflow-ckpt-"))
+    s = build_session(
+        master="local[4]",
+        shuffle_partitions=8,
+        extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="gateflow-ckpt-")},
+    )
     yield s
     s.stop()
 
