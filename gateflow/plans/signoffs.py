@@ -268,3 +268,52 @@ SELECT a.item_id, a.ctr, a.status, s.last_t AS last_signoff FROM a LEFT JOIN s O
 WHERE a.status IS DISTINCT FROM {Q.quote(C.STATUS_DONE)}
   AND (s.last_t IS NULL OR s.last_t < CAST(DATE '{C.DEFAULT_AS_OF}' - 30 AS TIMESTAMP))
 """
+
+
+def item_history(checks: DataFrame, rework: DataFrame, archive: DataFrame) -> DataFrame:
+    """One time-ordered event list per item: sign-offs, rework entries, archivings.
+
+    Events with an unreadable time are kept and sort last.  The numbering
+    is a window per item id; the sort key (time, kind, source row) is total.
+    """
+
+    def events(df: DataFrame, kind, time_col: str) -> DataFrame:
+        return df.filter(F.col("item_id").isNotNull()).select(
+            strip_text("item_id").alias("item_id"),
+            parse_sheet_time(time_col).alias("at"),
+            (kind if isinstance(kind, Column) else F.lit(kind)).alias("kind"),
+            F.col("row_seq").alias("source_row_seq"),
+        )
+
+    ev = (
+        events(checks, F.col("sheet"), "logged_at")
+        .unionByName(events(rework, "rework", "logged_at"))
+        .unionByName(events(archive, "archived", "finished_at"))
+    )
+    w = Window.partitionBy("item_id").orderBy(F.asc_nulls_last("at"), "kind", "source_row_seq")
+    return ev.withColumn("seq", F.row_number().over(w).cast("long")).select(
+        "item_id", "seq", "at", "kind", "source_row_seq"
+    )
+
+
+def item_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_history(
+        _checks(spark, folder),
+        read_table(spark, folder, "rework_entries"),
+        read_table(spark, folder, "finished_items", optional=True),
+    )
+
+
+ITEM_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT {Q.strip('item_id')} AS item_id, {Q.sheet_time('logged_at')} AS "at", sheet AS kind, row_seq AS source_row_seq
+  FROM gate_checks WHERE item_id IS NOT NULL
+  UNION ALL
+  SELECT {Q.strip('item_id')}, {Q.sheet_time('logged_at')}, 'rework', row_seq FROM rework_entries
+  WHERE item_id IS NOT NULL
+  UNION ALL
+  SELECT {Q.strip('item_id')}, {Q.sheet_time('finished_at')}, 'archived', row_seq FROM finished_items
+  WHERE item_id IS NOT NULL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY "at" NULLS LAST, kind, source_row_seq) AS seq,
+  "at", kind, source_row_seq FROM ev
+"""
