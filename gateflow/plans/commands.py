@@ -360,22 +360,12 @@ def _stamp_text(c: Column) -> Column:
     return sheet_time_text(c)
 
 
-def apply_batch(
-    commands: DataFrame,
-    order_items: DataFrame,
-    finished_items: DataFrame,
-    mirror_items: DataFrame,
-    gates: DataFrame,
-    gate_checks: DataFrame,
-    change_log: DataFrame,
-    rework_entries: DataFrame,
-) -> BatchResult:
-    """Validate a batch and apply all six actions together.
+def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New items sheet and archive after the accepted commands of ``judged``.
 
     Each item takes at most one accepted command, so all updates are a
     single left join of the sheet to the accepted commands by id.
     """
-    judged = judge_commands(commands, order_items, finished_items, gates)
     acc = judged.filter(F.col("verdict") == "accepted")
 
     # Item sheet: status/owner/due updates, removals (archive), restorations (reopen).
@@ -429,6 +419,24 @@ def apply_batch(
         *finished_items.columns
     )
 
+    return new_items, new_archive
+
+
+def apply_batch(
+    commands: DataFrame,
+    order_items: DataFrame,
+    finished_items: DataFrame,
+    mirror_items: DataFrame,
+    gates: DataFrame,
+    gate_checks: DataFrame,
+    change_log: DataFrame,
+    rework_entries: DataFrame,
+) -> BatchResult:
+    """Validate a batch and apply all six actions together."""
+    judged = judge_commands(commands, order_items, finished_items, gates)
+    acc = judged.filter(F.col("verdict") == "accepted")
+    new_items, new_archive = apply_state(judged, order_items, finished_items)
+
     # Checklist rows: gate sign-offs and rework closures.
     sign = signoff_rows(judged).join(acc.select("command_id", "actor", "note", "answers"), "command_id")
     fin = finish_rework_rows(judged)
