@@ -165,13 +165,13 @@ FROM e GROUP BY 1, 2
 """
 
 
-def _questions_of_sheet() -> Column:
+def questions_of_sheet() -> Column:
     return _sheet_map({r[3]: F.array(*[F.lit(q) for q in C.gate_questions(r[5])]) for r in C.GATE_TABLE})
 
 
 def incomplete_checklists(checks: DataFrame) -> DataFrame:
     """Gate sign-offs whose answers are missing, or lack or leave unticked a question."""
-    qs = _questions_of_sheet()
+    qs = questions_of_sheet()
     ans = F.col("answers")
     s = checks.filter(F.col("sheet").isin(GATE_SHEETS)).withColumn("_qs", qs)
     n_false = F.size(F.filter("_qs", lambda q: F.try_element_at(ans, q) == F.lit(False)))
