@@ -56,3 +56,33 @@ def append_after(old: DataFrame, new: DataFrame, order: Sequence[Column | str],
     numbered = with_positions(new, order, name)
     base = max_position(old, name)
     return numbered.crossJoin(F.broadcast(base)).withColumn(name, F.col(name) + F.col("_base")).drop("_base")
+
+
+def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name: str = "seq") -> DataFrame:
+    """Number rows 1..n within each ``key`` following ``order`` (a total order within a key).
+
+    Equivalent to ``row_number()`` over ``Window.partitionBy(key).orderBy(order)``
+    but a key holding a large share of all rows is not numbered by one task:
+    rows are range-partitioned on (key, order), so a hot key spans many
+    partitions; each (partition, key) part is numbered locally and shifted
+    by the sizes of the same key's parts in earlier partitions.  The parts
+    table has one row per (partition, key) piece.  The range-partitioned
+    rows are checkpointed so both uses see the same partitioning.
+    """
+    from gateflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    cols = [F.col(key), *[F.col(o) if isinstance(o, str) else o for o in order]]
+    spread = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("_part", key).orderBy(*order)
+    numbered = spread.withColumn("_local", F.row_number().over(local))
+    parts = spread.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        F.col(key).alias("_k"), F.col("_part").alias("_p"), "_off"
+    )
+    cond = numbered[key].eqNullSafe(offsets["_k"]) & (numbered["_part"] == offsets["_p"])
+    joined = numbered.join(offsets, cond)
+    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_off", "_k", "_p"
+    )

@@ -192,13 +192,13 @@ def export_checklist_reports_rows(spark: SparkSession, folder: str) -> DataFrame
 def write_checklist_reports(rows: DataFrame, out_dir: str) -> None:
     """Write header CSV files, one folder per report type.
 
-    Rows are range-partitioned by contract and sorted within each file by
-    contract, then newest first, so files are ordered by contract and no
-    single task receives every row of a report type.
+    Rows are range-partitioned on the full output order (report type,
+    contract, newest first, row) and sorted within each file, so the files
+    of a report, read in name order, are ordered by contract, and a contract
+    with a large share of all sign-offs is split over several files.
     """
-    ordered = rows.repartitionByRange("report_type", "CTR").sortWithinPartitions(
-        "report_type", "CTR", F.desc_nulls_last("logged_at"), "row_seq"
-    )
+    order = ["report_type", "CTR", F.desc_nulls_last("logged_at"), F.asc("row_seq")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (
         ordered.drop("logged_at")
         .write.mode("errorifexists")

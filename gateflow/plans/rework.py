@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gateflow import config as C
 from gateflow.functions.dates import hours_between, in_day_range, month_start, parse_sheet_time
 from gateflow.functions.text import collapse_spaces, strip_text
+from gateflow.operators.positions import number_within
 from gateflow.operators.relational import filter_facets
 from gateflow.plans import sqlparts as Q
 from gateflow.sources.tables import read_table
@@ -105,10 +106,12 @@ FROM r GROUP BY k HAVING count(*) >= 2
 def rework_turnaround(rework: DataFrame, checks: DataFrame) -> DataFrame:
     """For each rework entry, the item's next rework sign-off at or after it.
 
-    Entries and rework sign-offs are stacked and walked per item newest
-    first; a running minimum of sign-off times gives the earliest sign-off
-    at or after each entry in one linear pass, with no pairing of entries
-    and sign-offs.
+    Entries and rework sign-offs of an item are put in one time order, with
+    entries first at equal times.  An entry at position p that is the e-th
+    entry has p - e sign-offs before it, so its closing sign-off is the
+    (p - e + 1)-th sign-off of the item: one join on (item, position), a
+    unique key, with no pairing of entries and sign-offs and no single task
+    holding a busy item.
     """
     entries = (
         rework.filter(F.col("item_id").isNotNull())
@@ -116,31 +119,26 @@ def rework_turnaround(rework: DataFrame, checks: DataFrame) -> DataFrame:
             "row_seq",
             strip_text("item_id").alias("item_id"),
             parse_sheet_time("logged_at").alias("t"),
-            F.lit(1).alias("kind"),
         )
         .filter(F.col("t").isNotNull())
     )
     signoffs = (
         checks.filter((F.col("sheet") == C.REWORK_SHEET) & F.col("item_id").isNotNull())
         .select(
-            F.lit(None).cast("long").alias("row_seq"),
+            "row_seq",
             strip_text("item_id").alias("item_id"),
             parse_sheet_time("logged_at").alias("t"),
-            F.lit(0).alias("kind"),
         )
         .filter(F.col("t").isNotNull())
     )
-    # Newest first; at equal times the sign-off comes before the entry, so
-    # the running minimum at an entry covers sign-offs at the same minute.
-    w = (
-        Window.partitionBy("item_id")
-        .orderBy(F.desc("t"), "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    walked = entries.unionByName(signoffs).withColumn(
-        "finished_at", F.min(F.when(F.col("kind") == 0, F.col("t"))).over(w)
+    both = entries.withColumn("kind", F.lit(0)).unionByName(signoffs.withColumn("kind", F.lit(1)))
+    p = number_within(both, "item_id", ["t", "kind", "row_seq"], "p").filter(F.col("kind") == 0)
+    e = number_within(entries, "item_id", ["t", "row_seq"], "e").select("row_seq", "e")
+    k = number_within(signoffs, "item_id", ["t", "row_seq"], "k").select(
+        "item_id", "k", F.col("t").alias("finished_at")
     )
-    return walked.filter(F.col("kind") == 1).select(
+    ranked = p.join(e, "row_seq").withColumn("k", F.col("p") - F.col("e") + 1)
+    return ranked.join(k, ["item_id", "k"], "left").select(
         "row_seq",
         "item_id",
         F.col("t").alias("entered_at"),

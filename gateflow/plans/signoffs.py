@@ -7,12 +7,13 @@ shuffle); ordered per-item walks use windows partitioned by item id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow import config as C
 from gateflow.functions.dates import hours_between, month_start, parse_sheet_time
 from gateflow.functions.text import strip_text
+from gateflow.operators.positions import number_within
 from gateflow.plans import sqlparts as Q
 from gateflow.plans.items import active_items
 from gateflow.sources.tables import read_table
@@ -54,8 +55,12 @@ def gate_cycle_times(checks: DataFrame) -> DataFrame:
     s = timed_signoffs(checks, gate_sheets_only=True).select(
         "item_id", "t", "row_seq", _sheet_map({r[3]: r[0] for r in C.GATE_TABLE}).alias("gate_id")
     )
-    w = Window.partitionBy("item_id").orderBy("t", "row_seq")
-    steps = s.withColumn("prev", F.lag("t").over(w)).filter(F.col("prev").isNotNull())
+    # Position of each sign-off within its item; the previous one is found
+    # by joining on (item, position - 1), a unique key, so a busy item is
+    # spread over many tasks.
+    n = number_within(s, "item_id", ["t", "row_seq"], "k")
+    prev = n.select("item_id", (F.col("k") + 1).alias("k"), F.col("t").alias("prev"))
+    steps = n.join(prev, ["item_id", "k"])
     h = hours_between("t", "prev")
     return steps.groupBy("gate_id", month_start("t").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(h).alias("mean_hours"), F.max(h).alias("max_hours")
@@ -273,8 +278,9 @@ WHERE a.status IS DISTINCT FROM {Q.quote(C.STATUS_DONE)}
 def item_history(checks: DataFrame, rework: DataFrame, archive: DataFrame) -> DataFrame:
     """One time-ordered event list per item: sign-offs, rework entries, archivings.
 
-    Events with an unreadable time are kept and sort last.  The numbering
-    is a window per item id; the sort key (time, kind, source row) is total.
+    Events with an unreadable time are kept and sort last.  The sort key
+    (time, kind, source row) is total within an item, and the numbering is
+    spread over tasks even for an item with a large share of all events.
     """
 
     def events(df: DataFrame, kind, time_col: str) -> DataFrame:
@@ -290,10 +296,8 @@ def item_history(checks: DataFrame, rework: DataFrame, archive: DataFrame) -> Da
         .unionByName(events(rework, "rework", "logged_at"))
         .unionByName(events(archive, "archived", "finished_at"))
     )
-    w = Window.partitionBy("item_id").orderBy(F.asc_nulls_last("at"), "kind", "source_row_seq")
-    return ev.withColumn("seq", F.row_number().over(w).cast("long")).select(
-        "item_id", "seq", "at", "kind", "source_row_seq"
-    )
+    numbered = number_within(ev, "item_id", [F.asc_nulls_last("at"), F.asc("kind"), F.asc("source_row_seq")])
+    return numbered.select("item_id", "seq", "at", "kind", "source_row_seq")
 
 
 def item_history_job(spark: SparkSession, folder: str) -> DataFrame:
