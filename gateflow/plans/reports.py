@@ -57,16 +57,20 @@ FROM gate_checks c LEFT JOIN ({Q.SHEETS}) s ON c.sheet = s.sheet
 """
 
 
-def report_dossier(checks: DataFrame, items: DataFrame, sheets: DataFrame, ctrs: Names = None) -> DataFrame:
-    """Every sign-off of active items, newest first; archived items left out.
+def dossier_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame, ctrs: Names = None) -> DataFrame:
+    """Sign-offs of active items with contract and product, in no particular order.
 
     The join to active items is on the item id, so the shuffle is by id and
     a contract holding many items spreads across tasks.
     """
     s = all_signoffs(checks, sheets).filter(F.col("item_id").isNotNull())
     it = filter_facets(items, ctr=ctrs).select("item_id", "ctr", "product")
-    j = s.join(it, "item_id")
-    return j.select(*DOSSIER_COLUMNS).orderBy(F.desc_nulls_last("logged_at"), "row_seq")
+    return s.join(it, "item_id").select(*DOSSIER_COLUMNS)
+
+
+def report_dossier(checks: DataFrame, items: DataFrame, sheets: DataFrame, ctrs: Names = None) -> DataFrame:
+    """Every sign-off note of active items, newest first; archived items left out."""
+    return dossier_rows(checks, items, sheets, ctrs).orderBy(F.desc_nulls_last("logged_at"), "row_seq")
 
 
 def _dossier_inputs(spark: SparkSession, folder: str):
@@ -158,7 +162,7 @@ GROUP BY 1, 2
 
 def checklist_report_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame) -> DataFrame:
     """Dossier, impediment and certificate rows of every contract, tagged by report type."""
-    d = report_dossier(checks, items, sheets)
+    d = dossier_rows(checks, items, sheets)
     imp = has_keyword("note")
     cert = F.col("gate_label").isin("G3", "G4")
     tagged = d.withColumn(
@@ -174,7 +178,7 @@ def checklist_report_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame
     return tagged.select(
         F.explode("_types").alias("report_type"),
         F.col("ctr").alias("CTR"),
-        F.coalesce(sheet_time_text("logged_at"), F.lit("")).alias("Data"),
+        sheet_time_text("logged_at").alias("Data"),
         F.col("gate_label").alias("Gate"),
         F.col("product").alias("Pedido"),
         F.col("validated_by").alias("Validado_Por"),
