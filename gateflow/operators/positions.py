@@ -86,3 +86,26 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name:
     return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop(
         "_part", "_local", "_off", "_k", "_p"
     )
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among rows strictly before each row in ``order``.
+
+    A running maximum over the whole table, computed without one task
+    seeing every row: rows are range-partitioned on ``order``; each
+    partition's maximum is combined across earlier partitions in a table of
+    one row per partition (broadcast, its size bounded by the partition
+    count); within a partition a framed window does the rest.  Null values
+    are ignored.
+    """
+    from gateflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    spread = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    part_max = spread.groupBy("_part").agg(F.max(value).alias("_pm"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = part_max.select("_part", F.max("_pm").over(earlier_parts).alias("_before"))
+    earlier_rows = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = spread.withColumn("_local", F.max(value).over(earlier_rows))
+    out = local.join(F.broadcast(prefix), "_part")
+    return out.withColumn(name, F.greatest("_local", "_before")).drop("_part", "_local", "_before")

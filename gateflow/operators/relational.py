@@ -52,18 +52,6 @@ def update_where(df: DataFrame, keys: DataFrame, key: str, **values: Column) ->
     return out.drop("_k", "_hit")
 
 
-def append_rows(old: DataFrame, new: DataFrame, seq_col: str = "row_seq") -> DataFrame:
-    """Bag union aligned by name; new rows get positions after the old maximum.
-
-    ``new`` must already carry a 1-based ``seq_col`` in its own order.
-    """
-    base = old.agg(F.coalesce(F.max(seq_col), F.lit(0)).alias("_base"))
-    shifted = new.crossJoin(F.broadcast(base)).withColumn(seq_col, F.col(seq_col) + F.col("_base")).drop(
-        "_base"
-    )
-    return old.unionByName(shifted, allowMissingColumns=True)
-
-
 def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert or update ``target`` rows from ``source`` by key; never deletes.
 

@@ -1,5 +1,6 @@
-"""Audit log: search, daily counts by kind of change, amendment counts and
-the timestamped CSV export."""
+"""Audit log: search, daily counts by kind of change, amendment counts, the
+timestamped CSV export, and two checks of the hand-kept log itself (rows that
+repeat the row above, rows written late)."""
 
 from __future__ import annotations
 
@@ -170,3 +171,78 @@ def write_audit_file(log: DataFrame, out_dir: str, run_at: str, **params) -> str
     ordered = m.repartitionByRange(F.desc("t"), "row_seq").sortWithinPartitions(F.desc("t"), "row_seq")
     ordered.select(*AUDIT_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
     return path
+
+
+# --------------------------------------------------------------------------
+# Audit log quality
+
+
+def audit_repeated_rows(log: DataFrame) -> DataFrame:
+    """Audit rows whose whole content repeats the row directly above them.
+
+    "Above" is sheet order (``row_seq``).  Rows are given dense positions
+    and matched to their predecessor with a join on position, a unique key.
+    """
+    from functools import reduce
+
+    from gateflow.operators.positions import with_positions
+
+    content = [c for c in log.columns if c != "row_seq"]
+    pos = with_positions(log, ["row_seq"], "_pos")
+    prev = pos.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        F.col("row_seq").alias("previous_row_seq"),
+        *[F.col(c).alias("_p_" + c) for c in content],
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in content])
+    return pos.join(prev, "_pos").filter(same).select(
+        "row_seq", "previous_row_seq", "logged_at", "actor", "ctr", "change"
+    )
+
+
+def audit_repeated_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_repeated_rows(_log(spark, folder))
+
+
+_LOG_CONTENT = ("logged_at", "product", "actor", "owner", "change", "schedule_impact", "cost_impact", "ctr")
+AUDIT_REPEATED_ROWS_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (ORDER BY row_seq) AS pos FROM change_log)
+SELECT a.row_seq, b.row_seq AS previous_row_seq, a.logged_at, a.actor, a.ctr, a.change
+FROM l a JOIN l b ON a.pos = b.pos + 1
+WHERE {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _LOG_CONTENT)}
+"""
+
+
+def audit_out_of_order(log: DataFrame) -> DataFrame:
+    """Audit rows stamped earlier than some row above them (entries written late).
+
+    ``latest_before`` is the latest readable time among all rows above;
+    ``hours_behind`` how far the row's own time lags it.
+    """
+    from gateflow.functions.dates import hours_between
+    from gateflow.operators.positions import running_max_before
+
+    timed = log.select("row_seq", "actor", "ctr", parse_sheet_time("logged_at").alias("t"))
+    m = running_max_before(timed, "row_seq", "t", "latest_before")
+    late = m.filter(F.col("t") < F.col("latest_before"))
+    return late.select(
+        "row_seq",
+        F.col("t").alias("logged_at"),
+        "latest_before",
+        hours_between("latest_before", "t").alias("hours_behind"),
+        "actor",
+        "ctr",
+    )
+
+
+def audit_out_of_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_out_of_order(_log(spark, folder))
+
+
+AUDIT_OUT_OF_ORDER_SQL = f"""
+WITH l AS (SELECT row_seq, actor, ctr, {Q.sheet_time('logged_at')} AS t FROM change_log),
+m AS (SELECT *, max(t) OVER (ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM l)
+SELECT row_seq, t AS logged_at, latest_before, (epoch(latest_before) - epoch(t)) / 3600.0 AS hours_behind, actor, ctr
+FROM m WHERE t < latest_before
+"""

@@ -51,3 +51,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", ORACLES, ids=[o[0] for o in ORACLES])
 def test_matches_sql_mid_scale(spark, sf_mid, name, job, sql):
     assert_same(job(spark, sf_mid), duck(sf_mid), sql)
+
+
+ADDED = [
+    ("audit_repeated_rows", U.audit_repeated_rows_job, U.AUDIT_REPEATED_ROWS_SQL),
+    ("audit_out_of_order", U.audit_out_of_order_job, U.AUDIT_OUT_OF_ORDER_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ADDED, ids=[o[0] for o in ADDED])
+def test_added_audit_checks_match_sql(spark, odd_dir, sf_mid, name, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+    assert_same(job(spark, sf_mid), duck(sf_mid), sql)
