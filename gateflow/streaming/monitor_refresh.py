@@ -110,3 +110,28 @@ def stream_monitor_refresh_job(spark: SparkSession, folder: str, as_of: str = C.
     )
     run_available(q)
     return monitor_result(spark, run)
+
+
+def _final_monitor_sql() -> str:
+    from gateflow.plans import sqlparts as Q
+    from gateflow.plans.ingest import IMPORT_EXPORT_FILES_SQL
+
+    as_of = C.DEFAULT_AS_OF
+    return f"""
+WITH imp AS ({IMPORT_EXPORT_FILES_SQL}),
+added AS (SELECT (SELECT coalesce(max(row_seq), 0) FROM order_items)
+                   + row_number() OVER (ORDER BY file_name, line_no) AS row_seq,
+                 item_id, ctr, owner, strftime(due_date, '%Y-%m-%d') AS due_raw FROM imp),
+u AS (SELECT row_seq, item_id, ctr, owner, due_raw FROM ({Q.ACTIVE_ITEMS}) UNION ALL SELECT * FROM added),
+g AS (SELECT ctr, count(*) AS n_items, min({Q.due_date('due_raw')}) AS due_date,
+        arg_min(owner, row_seq) FILTER (WHERE owner IS NOT NULL) AS owner
+      FROM u WHERE ctr IS NOT NULL GROUP BY ctr)
+SELECT ctr, n_items, due_date, owner, CAST(due_date - DATE '{as_of}' AS BIGINT) AS days_left,
+  CASE WHEN due_date IS NULL THEN 'SEM DATA' WHEN due_date - DATE '{as_of}' < 0 THEN 'ATRASO'
+       WHEN due_date - DATE '{as_of}' <= 3 THEN 'URGENTE' ELSE 'NO PRAZO' END AS deadline_class
+FROM g ORDER BY due_date NULLS LAST, ctr
+"""
+
+
+# The monitor once every export file is imported: what the stream converges to.
+STREAM_MONITOR_REFRESH_SQL = _final_monitor_sql()

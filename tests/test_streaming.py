@@ -107,3 +107,10 @@ def test_command_processing_resumes(spark, odd_dir):
     # Each command is decided once per batch it is part of; nothing is lost.
     seen = v.select("command_id").distinct().count()
     assert seen == read_table(spark, odd_dir, "user_actions").count()
+
+
+def test_monitor_refresh_matches_sql(spark, odd_dir):
+    from conftest import assert_same, duck
+
+    got = monitor_refresh.stream_monitor_refresh_job(spark, odd_dir)
+    assert_same(got, duck(odd_dir), monitor_refresh.STREAM_MONITOR_REFRESH_SQL)
