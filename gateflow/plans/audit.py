@@ -180,15 +180,21 @@ def write_audit_file(log: DataFrame, out_dir: str, run_at: str, **params) -> str
 def audit_repeated_rows(log: DataFrame) -> DataFrame:
     """Audit rows whose whole content repeats the row directly above them.
 
-    "Above" is sheet order (``row_seq``).  Rows are given dense positions
-    and matched to their predecessor with a join on position, a unique key.
+    "Above" is sheet order (``row_seq``).  Each row is matched to its
+    predecessor with a join on position, a unique key.  When positions have
+    no gaps (checked with one small aggregate over the position column)
+    ``row_seq`` is the position; otherwise dense positions are computed.
     """
     from functools import reduce
 
     from gateflow.operators.positions import with_positions
 
     content = [c for c in log.columns if c != "row_seq"]
-    pos = with_positions(log, ["row_seq"], "_pos")
+    span = log.agg(F.count(F.lit(1)).alias("n"), F.min("row_seq").alias("lo"), F.max("row_seq").alias("hi")).first()
+    if span.n == 0 or span.hi - span.lo + 1 == span.n:
+        pos = log.withColumn("_pos", F.col("row_seq"))
+    else:
+        pos = with_positions(log, ["row_seq"], "_pos")
     prev = pos.select(
         (F.col("_pos") + 1).alias("_pos"),
         F.col("row_seq").alias("previous_row_seq"),

@@ -63,3 +63,14 @@ ADDED = [
 def test_added_audit_checks_match_sql(spark, odd_dir, sf_mid, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
     assert_same(job(spark, sf_mid), duck(sf_mid), sql)
+
+
+def test_repeated_rows_same_with_gaps_in_positions(spark, odd_dir):
+    from gateflow.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, "change_log")
+    dense = U.audit_repeated_rows(log)
+    gappy = U.audit_repeated_rows(log.withColumn("row_seq", log.row_seq * 3))
+    a = sorted((r.row_seq, r.previous_row_seq) for r in dense.collect())
+    b = sorted((r.row_seq // 3, r.previous_row_seq // 3) for r in gappy.collect())
+    assert a and a == b

@@ -18,3 +18,15 @@ ORACLES = [
 def test_matches_sql(spark, odd_dir, sf_mid, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
     assert_same(job(spark, sf_mid), duck(sf_mid), sql)
+
+
+def test_verdicts_written_apart(spark, odd_dir, tmp_path):
+    import os
+
+    v = K.validate_commands_job(spark, odd_dir)
+    out = str(tmp_path / "verdicts")
+    K.write_command_verdicts(v, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("outcome=")) == [
+        "outcome=accepted", "outcome=deferred", "outcome=rejected"
+    ]
+    assert spark.read.parquet(out).count() == v.count()

@@ -56,3 +56,40 @@ def test_set_status_bulk_twice_equals_once(spark, odd_dir):
     hit = once.filter("item_id = 'CC-100-10657'").collect()
     assert len(hit) <= 1 and all(r.status == C.STATUS_DONE for r in hit)
     assert once.filter("item_id is null").count() == items.filter("item_id is null").count()
+
+
+def test_import_writes_run_folder(spark, odd_dir, tmp_path):
+    res = G.import_exports(
+        read_table(spark, odd_dir, "export_rows"),
+        read_table(spark, odd_dir, "order_items"),
+        read_table(spark, odd_dir, "finished_items"),
+        read_table(spark, odd_dir, "mirror_items"),
+    )
+    run = G.write_import(res, str(tmp_path / "run"))
+    q = spark.read.parquet(f"{run}/quarantine.parquet")
+    assert q.count() == q.filter("reason like 'missing%'").count() > 0
+    assert spark.read.json(f"{run}/report").collect()[0].n_added == res.n_added.collect()[0].n_added
+
+
+def test_csv_export_folder_reads_like_the_table(spark, odd_dir, tmp_path):
+    import csv
+
+    from gateflow.schemas import EXPORT_TEXT_FIELDS
+    from gateflow.sources.tables import scan_export_csv
+
+    rows = read_table(spark, odd_dir, "export_rows").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_name, []).append(r)
+    for name, rs in files.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh)
+            w.writerow(EXPORT_TEXT_FIELDS)
+            for r in rs:
+                w.writerow(["" if r[c] is None else r[c] for c in EXPORT_TEXT_FIELDS])
+    got = scan_export_csv(spark, str(tmp_path))
+    by_key = {(r.file_name, r.line_no): r for r in got.collect()}
+    assert len(by_key) == len(rows)
+    for r in rows:
+        g = by_key[(r.file_name, r.line_no)]
+        assert all((g[c] or "") == (r[c] or "") for c in EXPORT_TEXT_FIELDS)
