@@ -356,10 +356,6 @@ def sheet_state(order_items: DataFrame) -> DataFrame:
     return with_id.unionByName(stripped.filter(F.col("item_id").isNull()))
 
 
-def _stamp_text(c: Column) -> Column:
-    return sheet_time_text(c)
-
-
 def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New items sheet and archive after the accepted commands of ``judged``.
 
@@ -381,19 +377,13 @@ def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataF
     )
     sheet = sheet_state(order_items).join(upd, "item_id", "left")
     is_amend = F.col("action") == "amend"
+    changed = {
+        "status": F.coalesce(F.col("_new_status"), F.col("status")),
+        "owner": F.when(is_amend, F.col("new_owner")).otherwise(F.col("owner")),
+        "due_raw": F.when(is_amend, F.col("_new_due")).otherwise(F.col("due_raw")),
+    }
     kept = sheet.filter(~F.col("action").eqNullSafe(F.lit("archive"))).select(
-        "row_seq",
-        "item_id",
-        *[
-            F.when(F.col("_new_status").isNotNull(), F.col("_new_status")).otherwise(F.col("status")).alias(c)
-            if c == "status"
-            else F.when(is_amend, F.col("new_owner")).otherwise(F.col("owner")).alias(c)
-            if c == "owner"
-            else F.when(is_amend, F.col("_new_due")).otherwise(F.col("due_raw")).alias(c)
-            if c == "due_raw"
-            else F.col(c)
-            for c in ITEM_STATE_COLUMNS
-        ],
+        "row_seq", "item_id", *[changed.get(c, F.col(c)).alias(c) for c in ITEM_STATE_COLUMNS]
     )
     restored_src = first_archive_rows(finished_items)
     reopened = acc.filter(F.col("action") == "reopen").select("item_id", "command_id")
@@ -407,7 +397,7 @@ def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataF
         "command_id",
         "item_id",
         *[c for c in ("ctr", "product", "owner", "status", "due_raw")],
-        _stamp_text(F.col("finished_at")).alias("finished_at"),
+        sheet_time_text(F.col("finished_at")).alias("finished_at"),
         "performance",
     ).join(acc.filter(F.col("action") == "archive").select(
         "command_id", *[F.col(_cur(c)).alias(c) for c in ("site", "item_label", "quantity", "unit")]
@@ -432,8 +422,16 @@ def apply_batch(
     change_log: DataFrame,
     rework_entries: DataFrame,
 ) -> BatchResult:
-    """Validate a batch and apply all six actions together."""
-    judged = judge_commands(commands, order_items, finished_items, gates)
+    """Validate a batch and apply all six actions together.
+
+    The validated commands feed every output, so they are checkpointed once
+    (to the session's checkpoint folder); a batch of commands is small next
+    to the tables it changes.
+    """
+    from gateflow.session import checkpoint_dir
+
+    checkpoint_dir(commands.sparkSession)
+    judged = judge_commands(commands, order_items, finished_items, gates).checkpoint(eager=True)
     acc = judged.filter(F.col("verdict") == "accepted")
     new_items, new_archive = apply_state(judged, order_items, finished_items)
 
@@ -441,11 +439,11 @@ def apply_batch(
     sign = signoff_rows(judged).join(acc.select("command_id", "actor", "note", "answers"), "command_id")
     fin = finish_rework_rows(judged)
     checks_new = sign.select(
-        "command_id", "sheet", _stamp_text(F.col("logged_at")).alias("logged_at"), "item_id",
+        "command_id", "sheet", sheet_time_text(F.col("logged_at")).alias("logged_at"), "item_id",
         F.col("actor").alias("validated_by"), "note", "answers",
     ).unionByName(
         fin.select(
-            "command_id", "sheet", _stamp_text(F.col("logged_at")).alias("logged_at"), "item_id",
+            "command_id", "sheet", sheet_time_text(F.col("logged_at")).alias("logged_at"), "item_id",
             "validated_by", "note", F.lit(None).cast("map<string,boolean>").alias("answers"),
         )
     )
@@ -467,14 +465,14 @@ def apply_batch(
     audit = audit_parts[0]
     for p in audit_parts[1:]:
         audit = audit.unionByName(p)
-    audit = audit.join(acts, "command_id").withColumn("logged_at", _stamp_text(F.col("logged_at")))
+    audit = audit.join(acts, "command_id").withColumn("logged_at", sheet_time_text(F.col("logged_at")))
     audit = append_after(change_log, audit, ["command_id"]).select(
         "row_seq", "logged_at", "product", "actor", "owner", "change", "schedule_impact", "cost_impact", "ctr"
     )
 
     # Rework history rows for rework flags only.
     rw = flag_rework_rows(judged).select(
-        "command_id", _stamp_text(F.col("logged_at")).alias("logged_at"), "item_id", "product", "owner", "ctr",
+        "command_id", sheet_time_text(F.col("logged_at")).alias("logged_at"), "item_id", "product", "owner", "ctr",
         "reason",
     )
     rw = append_after(rework_entries, rw, ["command_id"]).drop("command_id")
