@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -58,34 +59,54 @@ def append_after(old: DataFrame, new: DataFrame, order: Sequence[Column | str],
     return numbered.crossJoin(F.broadcast(base)).withColumn(name, F.col(name) + F.col("_base")).drop("_base")
 
 
-def number_within(df: DataFrame, key: str, order: Sequence[Column | str], name: str = "seq") -> DataFrame:
+def number_within(
+    df: DataFrame, key: str, order: Sequence[Column | str], name: str = "seq", hot_rows: int | None = None
+) -> DataFrame:
     """Number rows 1..n within each ``key`` following ``order`` (a total order within a key).
 
-    Equivalent to ``row_number()`` over ``Window.partitionBy(key).orderBy(order)``
-    but a key holding a large share of all rows is not numbered by one task:
-    rows are range-partitioned on (key, order), so a hot key spans many
-    partitions; each (partition, key) part is numbered locally and shifted
-    by the sizes of the same key's parts in earlier partitions.  The parts
-    table has one row per (partition, key) piece.  The range-partitioned
-    rows are checkpointed so both uses see the same partitioning.
+    Equivalent to ``row_number()`` over ``Window.partitionBy(key).orderBy(order)``,
+    but a key holding a large share of all rows is not numbered by one task.
+
+    Keys with more than ``hot_rows`` rows (default: one shuffle partition's
+    fair share of the table) are hot.  There can be at most
+    total / ``hot_rows`` of them, so their list is bounded by the partition
+    count and is broadcast.  Other keys are numbered by an ordinary window.
+    Hot keys' rows are range-partitioned on (key, order), so each spans many
+    partitions; every (partition, key) piece is numbered locally and shifted
+    by the sizes of the same key's pieces in earlier partitions.
     """
+    spark = df.sparkSession
+    if hot_rows is None:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_rows = max(1, df.count() // max(parts, 1))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    hot_keys = [r[0] for r in counts.filter(F.col("_c") > hot_rows).select(key).collect()]
+    plain = Window.partitionBy(key).orderBy(*order)
+    if not hot_keys:
+        return df.withColumn(name, F.row_number().over(plain).cast("long"))
+
+    key_type = df.schema[key].dataType
+    hot = spark.createDataFrame([(k,) for k in hot_keys], T.StructType([T.StructField("_hk", key_type)]))
+    is_hot = df[key].eqNullSafe(hot["_hk"])
+    cold = df.join(F.broadcast(hot), is_hot, "left_anti")
+    hot_rows_df = df.join(F.broadcast(hot), is_hot, "left_semi")
+
     from gateflow.session import checkpoint_dir
 
-    checkpoint_dir(df.sparkSession)
+    checkpoint_dir(spark)
     cols = [F.col(key), *[F.col(o) if isinstance(o, str) else o for o in order]]
-    spread = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    spread = hot_rows_df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("_part", key).orderBy(*order)
     numbered = spread.withColumn("_local", F.row_number().over(local))
-    parts = spread.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    pieces = spread.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         F.col(key).alias("_k"), F.col("_part").alias("_p"), "_off"
     )
     cond = numbered[key].eqNullSafe(offsets["_k"]) & (numbered["_part"] == offsets["_p"])
-    joined = numbered.join(offsets, cond)
-    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop(
-        "_part", "_local", "_off", "_k", "_p"
-    )
+    hot_numbered = numbered.join(offsets, cond).withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+    hot_numbered = hot_numbered.drop("_part", "_local", "_off", "_k", "_p")
+    return cold.withColumn(name, F.row_number().over(plain).cast("long")).unionByName(hot_numbered)
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:

@@ -18,10 +18,12 @@ def test_number_within_matches_row_number_with_a_hot_key(spark):
     rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 40)}", rnd.randint(0, 50), i) for i in range(3000)]
     rows += [(None, 1, 9001), (None, 1, 9002)]
     df = spark.createDataFrame(rows, "k string, t int, id long").repartition(5)
-    got = number_within(df, "k", ["t", "id"]).select("id", "seq")
     w = Window.partitionBy("k").orderBy("t", "id")
     want = df.select("id", F.row_number().over(w).cast("long").alias("seq"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Default threshold (the hot key takes the spread path), every key hot, and no key hot.
+    for hot_rows in (None, 0, 10**9):
+        got = number_within(df, "k", ["t", "id"], hot_rows=hot_rows).select("id", "seq")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_positions_are_dense_and_ordered(spark):
