@@ -34,7 +34,7 @@ def file_stream(
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        r = r.option("header", True)
+        r = r.option("header", True).option("multiLine", True).option("encoding", "UTF-8")
     return r.load(source_dir)
 
 

@@ -114,3 +114,31 @@ def test_monitor_refresh_matches_sql(spark, odd_dir):
 
     got = monitor_refresh.stream_monitor_refresh_job(spark, odd_dir)
     assert_same(got, duck(odd_dir), monitor_refresh.STREAM_MONITOR_REFRESH_SQL)
+
+
+def test_monitor_refresh_over_csv_exports(spark, odd_dir):
+    import csv
+
+    from gateflow.schemas import EXPORT_TEXT_FIELDS
+
+    src = tempfile.mkdtemp(prefix="stream-csv-")
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    rows = read_table(spark, odd_dir, "export_rows").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_name, []).append(r)
+    for name, rs in sorted(files.items()):
+        with open(os.path.join(src, name), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh)
+            w.writerow(EXPORT_TEXT_FIELDS)
+            for r in rs:
+                w.writerow(["" if r[c] is None else r[c] for c in EXPORT_TEXT_FIELDS])
+    base = read_table(spark, odd_dir, "order_items")
+    archive = read_table(spark, odd_dir, "finished_items")
+    q = monitor_refresh.start_monitor_refresh(spark, src, base, archive, run, max_files_per_trigger=1, fmt="csv")
+    run_available(q)
+    got = monitor_refresh.monitor_result(spark, run)
+    imported = G.import_exports(
+        read_table(spark, odd_dir, "export_rows"), base, archive, read_table(spark, odd_dir, "mirror_items")
+    )
+    _same(got, I.contract_monitor(I.active_items(imported.items)))
