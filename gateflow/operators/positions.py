@@ -55,8 +55,7 @@ def append_after(old: DataFrame, new: DataFrame, order: Sequence[Column | str],
     Returns only the new rows, numbered; the caller appends them.
     """
     numbered = with_positions(new, order, name)
-    base = max_position(old, name)
-    return numbered.crossJoin(F.broadcast(base)).withColumn(name, F.col(name) + F.col("_base")).drop("_base")
+    return numbered.withColumn(name, F.col(name) + max_position(old, name).scalar())
 
 
 def number_within(

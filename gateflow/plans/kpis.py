@@ -30,17 +30,23 @@ def kpi_summary(
 ) -> DataFrame:
     """Gate counts, rework entries in the period and delivery totals, as one row.
 
-    Each part is a global aggregate of one row; the three are joined by a
-    one-row cross join, which never grows with the data.
+    Each part is a global aggregate (partial aggregates, then one row); the
+    rework count and the delivery totals join the gate counts as scalar
+    subqueries.
     """
     s = F.col("status")
     gates = filter_facets(items, owner=owners).agg(
         *[F.count_if(s == row[1]).alias(f"g{i}") for i, row in enumerate(C.GATE_TABLE, start=1)]
     )
-    rw = rework_in_period(rework, as_of, start, end, owners).agg(F.count(F.lit(1)).alias("rework"))
-    perf = on_time_rate(archive, owners)
-    return gates.crossJoin(rw).crossJoin(perf).select(
-        "g1", "g2", "g3", "g4", "rework", "total", "on_time", "late", "rate"
+    rw = rework_in_period(rework, as_of, start, end, owners).agg(F.count(F.lit(1)))
+    perf = on_time_rate(archive, owners).select(F.struct("total", "on_time", "late", "rate")).scalar()
+    return gates.select(
+        "g1",
+        "g2",
+        "g3",
+        "g4",
+        rw.scalar().alias("rework"),
+        *[perf.getField(c).alias(c) for c in ("total", "on_time", "late", "rate")],
     )
 
 
