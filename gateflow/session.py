@@ -34,17 +34,26 @@ def build_session(
     return spark
 
 
+_LOCAL_FALLBACK = "gateflow.localCheckpointFolder"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep run state write there.  The folder must be
-    set by the cluster (or by a test) when the session starts; a job never
-    invents a machine-local one.
+    Jobs that cut lineage or keep run state write there.  On a cluster the
+    setting must name shared storage and a job fails fast without it.  A
+    session in local mode with the setting unset (a laptop, a test) gets a
+    fresh temporary folder of its own, made once per session.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_FALLBACK, None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; start the session with a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; start the session with a shared folder")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="gateflow-checkpoint-")
+        spark.conf.set(_LOCAL_FALLBACK, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

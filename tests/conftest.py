@@ -25,11 +25,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(
-        master="local[4]",
-        shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="gateflow-ckpt-")},
-    )
+    from pyspark import SparkConf
+
+    extra = {}
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="gateflow-ckpt-")
+    s = build_session(master="local[4]", shuffle_partitions=8, extra=extra)
     yield s
     s.stop()
 
