@@ -12,26 +12,7 @@ from gateflow import config as C
 from gateflow.functions.dates import parse_due_date, parse_sheet_time
 from gateflow.plans import commands as K
 from gateflow.sources.tables import read_table
-
-
-def _valid(y, m, d):
-    try:
-        return dt.date(y, m, d)
-    except ValueError:
-        return None
-
-
-def due_date_by_hand(s):
-    if s is None:
-        return None
-    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?", s, re.ASCII)
-    if m:
-        return _valid(int(m[1]), int(m[2]), int(m[3]))
-    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", s, re.ASCII)
-    if m:
-        a, b, y = int(m[1]), int(m[2]), int(m[3])
-        return _valid(y, a, b) or _valid(y, b, a)
-    return None
+from tests_support import due_date_by_hand
 
 
 def sheet_time_by_hand(s):
