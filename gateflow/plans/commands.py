@@ -125,7 +125,7 @@ def _first_failed_check() -> Column:
     )
 
 
-def judge_commands(
+def decide_commands(
     commands: DataFrame, order_items: DataFrame, finished_items: DataFrame, gates: DataFrame
 ) -> DataFrame:
     """Context rows with a ``verdict``: a failed check, 'accepted' or 'deferred'.
@@ -153,7 +153,7 @@ def validate_commands(
     commands: DataFrame, order_items: DataFrame, finished_items: DataFrame, gates: DataFrame
 ) -> DataFrame:
     """Verdict per command: accepted, deferred, or the first check it fails."""
-    return judge_commands(commands, order_items, finished_items, gates).select(
+    return decide_commands(commands, order_items, finished_items, gates).select(
         "command_id", "item_id", "action", "verdict"
     )
 
@@ -181,17 +181,17 @@ def write_command_verdicts(verdicts: DataFrame, out_dir: str) -> None:
 # Per-action outputs
 
 
-def accepted(judged: DataFrame, action: str) -> DataFrame:
-    return judged.filter((F.col("verdict") == "accepted") & (F.col("action") == action))
+def accepted(decided: DataFrame, action: str) -> DataFrame:
+    return decided.filter((F.col("verdict") == "accepted") & (F.col("action") == action))
 
 
 def _logged_at() -> Column:
     return to_minute("submitted_at").alias("logged_at")
 
 
-def signoff_rows(judged: DataFrame) -> DataFrame:
+def signoff_rows(decided: DataFrame) -> DataFrame:
     """Accepted gate sign-offs: next status, target sheet and audit text."""
-    a = accepted(judged, "advance")
+    a = accepted(decided, "advance")
     return a.select(
         "command_id",
         "item_id",
@@ -206,9 +206,9 @@ def signoff_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def flag_rework_rows(judged: DataFrame) -> DataFrame:
+def flag_rework_rows(decided: DataFrame) -> DataFrame:
     """Accepted rework flags: new status, reason and audit text."""
-    a = accepted(judged, "flag_rework")
+    a = accepted(decided, "flag_rework")
     return a.select(
         "command_id",
         "item_id",
@@ -222,9 +222,9 @@ def flag_rework_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def finish_rework_rows(judged: DataFrame) -> DataFrame:
+def finish_rework_rows(decided: DataFrame) -> DataFrame:
     """Accepted rework closures: the target status and the rework checklist row."""
-    a = accepted(judged, "finish_rework")
+    a = accepted(decided, "finish_rework")
     return a.select(
         "command_id",
         "item_id",
@@ -236,9 +236,9 @@ def finish_rework_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def archive_rows(judged: DataFrame) -> DataFrame:
+def archive_rows(decided: DataFrame) -> DataFrame:
     """Accepted archivings: the item's row stamped with finish time and performance."""
-    a = accepted(judged, "archive")
+    a = accepted(decided, "archive")
     finished = to_minute("submitted_at")
     return a.select(
         "command_id",
@@ -264,9 +264,9 @@ def first_archive_rows(finished_items: DataFrame) -> DataFrame:
     )
 
 
-def reopen_rows(judged: DataFrame, finished_items: DataFrame) -> DataFrame:
+def reopen_rows(decided: DataFrame, finished_items: DataFrame) -> DataFrame:
     """Accepted reopenings: the restored item row and the audit text."""
-    a = accepted(judged, "reopen")
+    a = accepted(decided, "reopen")
     first = first_archive_rows(finished_items).select(
         "item_id", *[F.col(c).alias("arc_" + c) for c in ITEM_STATE_COLUMNS]
     )
@@ -284,9 +284,9 @@ def reopen_rows(judged: DataFrame, finished_items: DataFrame) -> DataFrame:
     )
 
 
-def amend_rows(judged: DataFrame) -> DataFrame:
+def amend_rows(decided: DataFrame) -> DataFrame:
     """Accepted amendments: new owner and due date, and the audit row's fields."""
-    a = accepted(judged, "amend")
+    a = accepted(decided, "amend")
     return a.select(
         "command_id",
         "item_id",
@@ -301,32 +301,32 @@ def amend_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    return judge_commands(*_inputs(spark, folder))
+def _decided(spark: SparkSession, folder: str) -> DataFrame:
+    return decide_commands(*_inputs(spark, folder))
 
 
 def gate_signoff_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return signoff_rows(_judged(spark, folder))
+    return signoff_rows(_decided(spark, folder))
 
 
 def flag_rework_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return flag_rework_rows(_judged(spark, folder))
+    return flag_rework_rows(_decided(spark, folder))
 
 
 def finish_rework_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return finish_rework_rows(_judged(spark, folder))
+    return finish_rework_rows(_decided(spark, folder))
 
 
 def archive_completed_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_rows(_judged(spark, folder))
+    return archive_rows(_decided(spark, folder))
 
 
 def reopen_archived_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reopen_rows(_judged(spark, folder), read_table(spark, folder, "finished_items", optional=True))
+    return reopen_rows(_decided(spark, folder), read_table(spark, folder, "finished_items", optional=True))
 
 
 def amend_items_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    return amend_rows(_judged(spark, folder))
+    return amend_rows(_decided(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -356,13 +356,13 @@ def sheet_state(order_items: DataFrame) -> DataFrame:
     return with_id.unionByName(stripped.filter(F.col("item_id").isNull()))
 
 
-def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New items sheet and archive after the accepted commands of ``judged``.
+def apply_state(decided: DataFrame, order_items: DataFrame, finished_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New items sheet and archive after the accepted commands of ``decided``.
 
     Each item takes at most one accepted command, so all updates are a
     single left join of the sheet to the accepted commands by id.
     """
-    acc = judged.filter(F.col("verdict") == "accepted")
+    acc = decided.filter(F.col("verdict") == "accepted")
 
     # Item sheet: status/owner/due updates, removals (archive), restorations (reopen).
     upd = acc.select(
@@ -392,7 +392,7 @@ def apply_state(judged: DataFrame, order_items: DataFrame, finished_items: DataF
     new_items = kept.unionByName(restored.select("row_seq", "item_id", *ITEM_STATE_COLUMNS))
 
     # Archive: drop every row of reopened ids, append newly archived rows.
-    arch = archive_rows(judged)
+    arch = archive_rows(decided)
     arc_new = arch.select(
         "command_id",
         "item_id",
@@ -431,13 +431,13 @@ def apply_batch(
     from gateflow.session import checkpoint_dir
 
     checkpoint_dir(commands.sparkSession)
-    judged = judge_commands(commands, order_items, finished_items, gates).checkpoint(eager=True)
-    acc = judged.filter(F.col("verdict") == "accepted")
-    new_items, new_archive = apply_state(judged, order_items, finished_items)
+    decided = decide_commands(commands, order_items, finished_items, gates).checkpoint(eager=True)
+    acc = decided.filter(F.col("verdict") == "accepted")
+    new_items, new_archive = apply_state(decided, order_items, finished_items)
 
     # Checklist rows: gate sign-offs and rework closures.
-    sign = signoff_rows(judged).join(acc.select("command_id", "actor", "note", "answers"), "command_id")
-    fin = finish_rework_rows(judged)
+    sign = signoff_rows(decided).join(acc.select("command_id", "actor", "note", "answers"), "command_id")
+    fin = finish_rework_rows(decided)
     checks_new = sign.select(
         "command_id", "sheet", sheet_time_text(F.col("logged_at")).alias("logged_at"), "item_id",
         F.col("actor").alias("validated_by"), "note", "answers",
@@ -454,12 +454,12 @@ def apply_batch(
     audit_parts = [
         sign.select("command_id", "logged_at", "product", "owner", "change", "ctr",
                     F.lit(C.NO).alias("schedule_impact"), F.lit(C.NO).alias("cost_impact")),
-        flag_rework_rows(judged).select("command_id", "logged_at", "product", "owner", "change", "ctr",
+        flag_rework_rows(decided).select("command_id", "logged_at", "product", "owner", "change", "ctr",
                                         F.lit(C.YES).alias("schedule_impact"), F.lit(C.YES).alias("cost_impact")),
-        reopen_rows(judged, finished_items).select("command_id", "logged_at", "product", "owner", "change", "ctr",
+        reopen_rows(decided, finished_items).select("command_id", "logged_at", "product", "owner", "change", "ctr",
                                                    F.lit(C.YES).alias("schedule_impact"),
                                                    F.lit(C.YES).alias("cost_impact")),
-        amend_rows(judged).select("command_id", "logged_at", "product", "owner", "change", "ctr",
+        amend_rows(decided).select("command_id", "logged_at", "product", "owner", "change", "ctr",
                                   "schedule_impact", "cost_impact"),
     ]
     audit = audit_parts[0]
@@ -471,7 +471,7 @@ def apply_batch(
     )
 
     # Rework history rows for rework flags only.
-    rw = flag_rework_rows(judged).select(
+    rw = flag_rework_rows(decided).select(
         "command_id", sheet_time_text(F.col("logged_at")).alias("logged_at"), "item_id", "product", "owner", "ctr",
         "reason",
     )
@@ -492,7 +492,7 @@ def apply_batch(
         rework_rows=rw,
         mirror_items=mirror,
         mirror_checklists=mirror_checks,
-        verdicts=judged.select("command_id", "item_id", "action", "verdict"),
+        verdicts=decided.select("command_id", "item_id", "action", "verdict"),
     )
 
 
@@ -572,7 +572,7 @@ def _gate_rows_sql() -> str:
     return f"SELECT * FROM (VALUES {rows}) AS g(gate_id, waiting_status, next_status, sheet, signers, n_q)"
 
 
-def _judged_sql() -> str:
+def _decided_sql() -> str:
     from gateflow.plans import sqlparts as Q
 
     acts = Q.in_list(C.ACTIONS)
@@ -615,23 +615,23 @@ j AS (SELECT *, coalesce(fail, CASE WHEN rn = 1 THEN 'accepted' ELSE 'deferred'
 """
 
 
-VALIDATE_COMMANDS_SQL = _judged_sql() + "SELECT command_id, item_id, action, verdict FROM j"
+VALIDATE_COMMANDS_SQL = _decided_sql() + "SELECT command_id, item_id, action, verdict FROM j"
 
-GATE_SIGNOFF_BATCH_SQL = _judged_sql() + """
+GATE_SIGNOFF_BATCH_SQL = _decided_sql() + """
 SELECT command_id, item_id, gate_id, next_status AS new_status, gate_sheet AS sheet,
   date_trunc('minute', submitted_at) AS logged_at, cur_product AS product, cur_owner AS owner, cur_ctr AS ctr,
   'AVANÇO: ' || gate_id || ' para ' || next_status || '. Obs: ' || coalesce(note, '') AS change
 FROM j WHERE verdict = 'accepted' AND action = 'advance'
 """
 
-FLAG_REWORK_BATCH_SQL = _judged_sql() + f"""
+FLAG_REWORK_BATCH_SQL = _decided_sql() + f"""
 SELECT command_id, item_id, '{C.STATUS_REWORK}' AS new_status, cur_product AS product, cur_owner AS owner,
   cur_ctr AS ctr, note AS reason, 'ENTRADA RETRABALHO: ' || coalesce(note, '') AS change,
   date_trunc('minute', submitted_at) AS logged_at
 FROM j WHERE verdict = 'accepted' AND action = 'flag_rework'
 """
 
-FINISH_REWORK_BATCH_SQL = _judged_sql() + f"""
+FINISH_REWORK_BATCH_SQL = _decided_sql() + f"""
 SELECT command_id, item_id, target_status AS new_status, '{C.REWORK_SHEET}' AS sheet, actor AS validated_by, note,
   date_trunc('minute', submitted_at) AS logged_at
 FROM j WHERE verdict = 'accepted' AND action = 'finish_rework'
@@ -642,7 +642,7 @@ def _archive_sql() -> str:
     from gateflow.plans import sqlparts as Q
 
     due = Q.due_date("cur_due_raw")
-    return _judged_sql() + f"""
+    return _decided_sql() + f"""
 SELECT command_id, item_id, cur_ctr AS ctr, cur_product AS product, cur_owner AS owner, cur_status AS status,
   cur_due_raw AS due_raw, date_trunc('minute', submitted_at) AS finished_at,
   CASE WHEN {due} IS NULL THEN 'S/D' WHEN CAST(submitted_at AS DATE) <= {due} THEN 'NO PRAZO' ELSE 'ATRASADO' END
@@ -657,7 +657,7 @@ ARCHIVE_COMPLETED_BATCH_SQL = _archive_sql()
 def _reopen_sql() -> str:
     from gateflow.plans import sqlparts as Q
 
-    return _judged_sql() + f""",
+    return _decided_sql() + f""",
 f AS (SELECT * REPLACE ({Q.strip('item_id')} AS item_id),
         row_number() OVER (PARTITION BY {Q.strip('item_id')} ORDER BY row_seq) AS frn
       FROM finished_items WHERE item_id IS NOT NULL)
@@ -670,7 +670,7 @@ WHERE j.verdict = 'accepted' AND j.action = 'reopen'
 
 REOPEN_ARCHIVED_BATCH_SQL = _reopen_sql()
 
-AMEND_ITEMS_BATCH_SQL = _judged_sql() + """
+AMEND_ITEMS_BATCH_SQL = _decided_sql() + """
 SELECT command_id, item_id, new_owner AS owner, strftime(new_due, '%Y-%m-%d') AS due_raw, cur_ctr AS ctr,
   cur_product AS product,
   'LOTE: Data ' || strftime(new_due, '%Y-%m-%d') || ' / Gestor ' || new_owner || '. Motivo: ' || coalesce(note, '')

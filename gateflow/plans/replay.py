@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow import config as C
-from gateflow.plans.commands import apply_state, judge_commands, sheet_state
+from gateflow.plans.commands import apply_state, decide_commands, sheet_state
 from gateflow.plans.mirror import latest_archive_rows
 from gateflow.session import checkpoint_dir
 from gateflow.sources.tables import read_table
@@ -40,18 +40,18 @@ def replay_to_fixpoint(
     applied = None
     rounds = 0
     while True:
-        judged = judge_commands(pending, items, archive, gates).checkpoint(eager=True)
-        accepted = judged.filter(F.col("verdict") == "accepted")
+        decided = decide_commands(pending, items, archive, gates).checkpoint(eager=True)
+        accepted = decided.filter(F.col("verdict") == "accepted")
         if accepted.isEmpty():
             break
         rounds += 1
-        new_items, new_archive = apply_state(judged, items, archive)
+        new_items, new_archive = apply_state(decided, items, archive)
         items = new_items.checkpoint(eager=True)
         archive = new_archive.checkpoint(eager=True)
         done = accepted.select("command_id", "item_id", "action", F.lit(rounds).alias("round"))
         applied = done if applied is None else applied.unionByName(done)
         applied = applied.checkpoint(eager=True)
-        deferred = judged.filter(F.col("verdict") == "deferred").select("command_id")
+        deferred = decided.filter(F.col("verdict") == "deferred").select("command_id")
         pending = commands.join(deferred, "command_id", "left_semi").checkpoint(eager=True)
     if applied is None:
         applied = spark.createDataFrame([], "command_id long, item_id string, action string, round int")

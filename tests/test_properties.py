@@ -72,10 +72,10 @@ def test_archiving_conserves_rows(spark, odd_dir):
     items = read_table(spark, odd_dir, "order_items")
     archive = read_table(spark, odd_dir, "finished_items")
     cmds = read_table(spark, odd_dir, "user_actions").filter(F.col("action") == "archive")
-    judged = K.judge_commands(cmds, items, archive, C.gates_df(spark))
-    n = judged.filter("verdict = 'accepted'").count()
+    decided = K.decide_commands(cmds, items, archive, C.gates_df(spark))
+    n = decided.filter("verdict = 'accepted'").count()
     assert n > 0
-    new_items, new_archive = K.apply_state(judged, items, archive)
+    new_items, new_archive = K.apply_state(decided, items, archive)
     assert new_items.count() == K.sheet_state(items).count() - n
     assert new_archive.count() == archive.count() + n
 
@@ -87,9 +87,9 @@ def test_rejected_commands_change_nothing(spark, odd_dir):
     verdicts = K.validate_commands(cmds, items, archive, C.gates_df(spark))
     rejected = verdicts.filter(~F.col("verdict").isin("accepted", "deferred")).select("command_id")
     only_rejected = cmds.join(rejected, "command_id", "left_semi")
-    judged = K.judge_commands(only_rejected, items, archive, C.gates_df(spark))
-    assert judged.filter("verdict in ('accepted', 'deferred')").count() == 0
-    new_items, new_archive = K.apply_state(judged, items, archive)
+    decided = K.decide_commands(only_rejected, items, archive, C.gates_df(spark))
+    assert decided.filter("verdict in ('accepted', 'deferred')").count() == 0
+    new_items, new_archive = K.apply_state(decided, items, archive)
     before = K.sheet_state(items)
     assert new_items.exceptAll(before).count() == 0 and before.exceptAll(new_items).count() == 0
     assert new_archive.exceptAll(archive).count() == 0 and archive.exceptAll(new_archive).count() == 0

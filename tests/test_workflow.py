@@ -46,7 +46,7 @@ def _ticks(n, skip=None):
     return {f"q{i}": i != skip for i in range(1, n + 1)}
 
 
-def _judge(spark, cmds, items, archive):
+def _decide(spark, cmds, items, archive):
     c = spark.createDataFrame(cmds, USER_ACTIONS)
     return {r.command_id: r.verdict for r in K.validate_commands(c, items, archive, C.gates_df(spark)).collect()}
 
@@ -55,7 +55,7 @@ def test_gate_one_checks(spark):
     items = _items(spark, [("I-1", C.STATUS_G1, "2024-02-01"), ("I-2", C.STATUS_G1, "2024-02-01"),
                            ("I-3", C.STATUS_G1, "2024-02-01")])
     archive = _archive(spark, [])
-    v = _judge(spark, [
+    v = _decide(spark, [
         _cmd(1, "advance", "I-1", "PCP", C.GATE1, _ticks(9)),
         _cmd(2, "advance", "I-2", "Compras", C.GATE1, _ticks(9, skip=4)),
         _cmd(3, "advance", " I-3", "Compras", C.GATE1, _ticks(9)),
@@ -95,13 +95,13 @@ def test_reopen_restores_as_rework(spark):
         _cmd(2, "reopen", "R-2", "Dono do Pedido (DP)"),
         _cmd(3, "reopen", "I-9", "PCP"),
     ], USER_ACTIONS)
-    judged = K.judge_commands(cmds, items, archive, C.gates_df(spark))
-    assert {r.command_id: r.verdict for r in judged.collect()} == {1: "accepted", 2: "bad_role", 3: "unknown_item"}
-    rows = K.reopen_rows(judged, archive).collect()
+    decided = K.decide_commands(cmds, items, archive, C.gates_df(spark))
+    assert {r.command_id: r.verdict for r in decided.collect()} == {1: "accepted", 2: "bad_role", 3: "unknown_item"}
+    rows = K.reopen_rows(decided, archive).collect()
     assert [(r.item_id, r.status, r.change) for r in rows] == [
         ("R-1", C.STATUS_REWORK, "REABERTURA PÓS-CONCLUÍDO: peça errada")
     ]
-    new_items, new_archive = K.apply_state(judged, items, archive)
+    new_items, new_archive = K.apply_state(decided, items, archive)
     assert sorted(r.item_id for r in new_archive.collect()) == ["R-2"]
     restored = [r for r in new_items.collect() if r.item_id == "R-1"]
     assert len(restored) == 1 and restored[0].status == C.STATUS_REWORK and restored[0].row_seq == 2
@@ -111,10 +111,10 @@ def test_archive_stamps_performance(spark):
     items = _items(spark, [("D-1", C.STATUS_DONE, "2024-01-20"), ("D-2", C.STATUS_DONE, "2024-01-19"),
                            ("D-3", C.STATUS_DONE, "a definir")])
     cmds = spark.createDataFrame([_cmd(i, "archive", f"D-{i}", "PCP") for i in (1, 2, 3)], USER_ACTIONS)
-    judged = K.judge_commands(cmds, items, _archive(spark, []), C.gates_df(spark))
-    got = {r.item_id: r.performance for r in K.archive_rows(judged).collect()}
+    decided = K.decide_commands(cmds, items, _archive(spark, []), C.gates_df(spark))
+    got = {r.item_id: r.performance for r in K.archive_rows(decided).collect()}
     assert got == {"D-1": "NO PRAZO", "D-2": "ATRASADO", "D-3": "S/D"}
-    new_items, new_archive = K.apply_state(judged, items, _archive(spark, []))
+    new_items, new_archive = K.apply_state(decided, items, _archive(spark, []))
     assert new_items.count() == 0 and new_archive.count() == 3
 
 
