@@ -324,3 +324,48 @@ WITH ev AS (
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY "at" NULLS LAST, kind, source_row_seq) AS seq,
   "at", kind, source_row_seq FROM ev
 """
+
+
+def gate_wait_times(items: DataFrame, checks: DataFrame, gates: DataFrame, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Where work stalls: per gate, items waiting there and days since their last sign-off.
+
+    For every active item waiting at a gate, the days from its latest
+    sign-off (any sheet, up to ``as_of``) to ``as_of``; items never signed
+    off are counted apart.  All four gates appear, with zeros when empty.
+    """
+    last = _latest_signoff(checks, gate_sheets_only=False, as_of=as_of)
+    g = gates.select("gate_id", F.col("waiting_status").alias("status"))
+    waiting = items.join(F.broadcast(g), "status").join(last, "item_id", "left")
+    days = F.datediff(F.lit(as_of).cast("date"), F.to_date("last_t"))
+    per_gate = waiting.groupBy("gate_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("last_t").isNull()).alias("n_never_signed"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).cast("long").alias("max_days"),
+    )
+    return g.join(per_gate, "gate_id", "left").select(
+        "gate_id",
+        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("n_never_signed", F.lit(0)).cast("long").alias("n_never_signed"),
+        "mean_days",
+        "max_days",
+    )
+
+
+def gate_wait_times_job(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    return gate_wait_times(
+        active_items(read_table(spark, folder, "order_items")), _checks(spark, folder), C.gates_df(spark), as_of
+    )
+
+
+GATE_WAIT_TIMES_SQL = f"""
+WITH a AS ({Q.ACTIVE_ITEMS}),
+s AS (SELECT {Q.strip('item_id')} AS item_id, max({Q.sheet_time('logged_at')}) AS last_t FROM gate_checks
+      WHERE item_id IS NOT NULL AND CAST({Q.sheet_time('logged_at')} AS DATE) <= DATE '{C.DEFAULT_AS_OF}'
+      GROUP BY 1),
+w AS (SELECT g.gate_id, s.last_t, DATE '{C.DEFAULT_AS_OF}' - CAST(s.last_t AS DATE) AS d
+      FROM a JOIN ({Q.GATES}) g ON a.status = g.waiting_status LEFT JOIN s ON a.item_id = s.item_id)
+SELECT g.gate_id, count(w.gate_id) AS n_items, count(w.gate_id) FILTER (WHERE w.last_t IS NULL) AS n_never_signed,
+  avg(w.d) AS mean_days, max(w.d)::BIGINT AS max_days
+FROM ({Q.GATES}) g LEFT JOIN w ON g.gate_id = w.gate_id GROUP BY g.gate_id
+"""

@@ -74,3 +74,8 @@ def test_repeated_rows_same_with_gaps_in_positions(spark, odd_dir):
     a = sorted((r.row_seq, r.previous_row_seq) for r in dense.collect())
     b = sorted((r.row_seq // 3, r.previous_row_seq // 3) for r in gappy.collect())
     assert a and a == b
+
+
+def test_gate_wait_times_matches_sql(spark, odd_dir, sf_mid):
+    assert_same(S.gate_wait_times_job(spark, odd_dir), duck(odd_dir), S.GATE_WAIT_TIMES_SQL)
+    assert_same(S.gate_wait_times_job(spark, sf_mid), duck(sf_mid), S.GATE_WAIT_TIMES_SQL)
