@@ -252,3 +252,11 @@ m AS (SELECT *, max(t) OVER (ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING A
 SELECT row_seq, t AS logged_at, latest_before, (epoch(latest_before) - epoch(t)) / 3600.0 AS hours_behind, actor, ctr
 FROM m WHERE t < latest_before
 """
+
+
+EXPORT_AUDIT_FILE_SQL = f"""
+WITH l AS (SELECT *, {Q.sheet_time('logged_at')} AS t FROM change_log)
+SELECT row_seq, logged_at, product, actor, owner, change, schedule_impact, cost_impact, ctr FROM l
+WHERE CAST(t AS DATE) BETWEEN DATE '{C.DEFAULT_AS_OF}' - 7 AND DATE '{C.DEFAULT_AS_OF}'
+ORDER BY t DESC, row_seq
+"""

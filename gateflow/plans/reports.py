@@ -210,3 +210,14 @@ def write_checklist_reports(rows: DataFrame, out_dir: str) -> None:
         .option("header", True)
         .csv(out_dir)
     )
+
+
+EXPORT_CHECKLIST_REPORTS_SQL = f"""
+WITH d AS ({REPORT_DOSSIER_SQL.replace("ORDER BY s.logged_at DESC NULLS LAST, s.row_seq", "")}),
+t AS (SELECT 'dossier' AS report_type, * FROM d
+      UNION ALL SELECT 'impediments', * FROM d WHERE regexp_matches(note, '(?i)({_KW})')
+      UNION ALL SELECT 'certificate', * FROM d WHERE gate_label IN ('G3', 'G4'))
+SELECT report_type, ctr AS "CTR", strftime(logged_at, '%d/%m/%Y %H:%M') AS "Data", gate_label AS "Gate",
+  product AS "Pedido", validated_by AS "Validado_Por", note AS "Obs", row_seq
+FROM t
+"""

@@ -184,3 +184,13 @@ def top_rework_reasons(rework: DataFrame, n: int = 20) -> DataFrame:
 
 def top_rework_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_rework_reasons(_rework(spark, folder))
+
+
+TOP_REWORK_REASONS_SQL = f"""
+WITH k AS (SELECT lower(regexp_replace({Q.strip('reason')}, '[\\s\\pZ\\x{{0B}}\\x{{85}}]+', ' ', 'g')) AS reason_key
+           FROM rework_entries),
+c AS (SELECT reason_key, count(*) AS n_entries FROM k WHERE reason_key IS NOT NULL AND reason_key <> ''
+      GROUP BY reason_key)
+SELECT reason_key, n_entries, row_number() OVER (ORDER BY n_entries DESC, reason_key) AS rank
+FROM c ORDER BY rank LIMIT 20
+"""

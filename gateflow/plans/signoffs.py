@@ -369,3 +369,30 @@ SELECT g.gate_id, count(w.gate_id) AS n_items, count(w.gate_id) FILTER (WHERE w.
   avg(w.d) AS mean_days, max(w.d)::BIGINT AS max_days
 FROM ({Q.GATES}) g LEFT JOIN w ON g.gate_id = w.gate_id GROUP BY g.gate_id
 """
+
+
+_GATE_QUESTION_COUNTS = ", ".join(f"({Q.quote(r[3])}, {r[5]})" for r in C.GATE_TABLE)
+
+INCOMPLETE_CHECKLISTS_SQL = f"""
+WITH q AS (SELECT * FROM (VALUES {_GATE_QUESTION_COUNTS}) AS t(sheet, n)),
+c AS (SELECT g.row_seq, g.sheet, g.item_id, g.answers, q.n FROM gate_checks g JOIN q ON g.sheet = q.sheet),
+x AS (SELECT row_seq, sheet, item_id,
+        CASE WHEN answers IS NULL THEN 0
+             ELSE len(list_filter(range(1, n + 1), lambda i: answers['q' || i] = false)) END::BIGINT AS n_false,
+        CASE WHEN answers IS NULL THEN n
+             ELSE len(list_filter(range(1, n + 1), lambda i: NOT map_contains(answers, 'q' || i))) END::BIGINT
+          AS n_missing
+      FROM c)
+SELECT * FROM x WHERE n_false > 0 OR n_missing > 0
+"""
+
+STATUS_CHECKLIST_MISMATCH_SQL = f"""
+WITH a AS ({Q.ACTIVE_ITEMS}),
+s AS (SELECT {Q.strip('c.item_id')} AS item_id, {Q.sheet_time('c.logged_at')} AS t, c.row_seq, c.sheet, g.next_status
+      FROM gate_checks c JOIN ({Q.GATES}) g ON c.sheet = g.sheet WHERE c.item_id IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY t DESC, row_seq DESC) AS rn
+      FROM s WHERE t IS NOT NULL)
+SELECT a.item_id, a.status, l.sheet AS last_sheet, l.next_status AS expected_status
+FROM a JOIN l ON a.item_id = l.item_id AND l.rn = 1
+WHERE a.status IS DISTINCT FROM l.next_status AND a.status IS DISTINCT FROM {Q.quote(C.STATUS_REWORK)}
+"""

@@ -79,3 +79,18 @@ def test_repeated_rows_same_with_gaps_in_positions(spark, odd_dir):
 def test_gate_wait_times_matches_sql(spark, odd_dir, sf_mid):
     assert_same(S.gate_wait_times_job(spark, odd_dir), duck(odd_dir), S.GATE_WAIT_TIMES_SQL)
     assert_same(S.gate_wait_times_job(spark, sf_mid), duck(sf_mid), S.GATE_WAIT_TIMES_SQL)
+
+
+MORE = [
+    ("incomplete_checklists", S.incomplete_checklists_job, S.INCOMPLETE_CHECKLISTS_SQL),
+    ("status_checklist_mismatch", S.status_checklist_mismatch_job, S.STATUS_CHECKLIST_MISMATCH_SQL),
+    ("top_rework_reasons", W.top_rework_reasons_job, W.TOP_REWORK_REASONS_SQL),
+    ("export_audit_file", U.export_audit_file_rows, U.EXPORT_AUDIT_FILE_SQL),
+    ("export_checklist_reports", R.export_checklist_reports_rows, R.EXPORT_CHECKLIST_REPORTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[o[0] for o in MORE])
+def test_more_jobs_match_sql(spark, odd_dir, sf_mid, name, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+    assert_same(job(spark, sf_mid), duck(sf_mid), sql)
