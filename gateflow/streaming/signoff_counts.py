@@ -58,3 +58,16 @@ def stream_signoff_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "signoff-counts")
     run_available(start_signoff_counts(spark, folder, run, glob="gate_checks.parquet"))
     return signoff_counts_result(spark, run)
+
+
+def _hourly_counts_sql() -> str:
+    from gateflow.plans import sqlparts as Q
+
+    return f"""
+WITH s AS (SELECT sheet, {Q.sheet_time('logged_at')} AS t FROM gate_checks)
+SELECT sheet, date_trunc('hour', t) AS hour, count(*) AS n_signoffs FROM s WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+
+# Hourly counts over all rows: what the stream converges to.
+STREAM_SIGNOFF_COUNTS_SQL = _hourly_counts_sql()
