@@ -94,3 +94,15 @@ def amend_change(new_due: Column | str, new_owner: Column | str, note: Column |
         _col(new_owner),
         F.coalesce(_col(note), F.lit("")),
     )
+
+
+def answers_to_columns(answers: Column | str, questions: Sequence[str]) -> list[Column]:
+    """One boolean column per question, as sheets lay checklists out; null when unanswered."""
+    ans = _col(answers)
+    return [F.try_element_at(ans, F.lit(q)).alias(q) for q in questions]
+
+
+def answers_from_columns(questions: Sequence[str]) -> Column:
+    """The question -> answer map from one column per question; unanswered questions are left out."""
+    m = F.map_from_arrays(F.array(*[F.lit(q) for q in questions]), F.array(*[F.col(q) for q in questions]))
+    return F.map_filter(m, lambda k, v: v.isNotNull())

@@ -90,3 +90,14 @@ def test_delivery_performance_and_rate(spark):
     assert (r.total, r.on_time, r.late, r.rate) == (4, 2, 1, 50.0)
     empty = on_time_rate(spark.createDataFrame([], FINISHED_ITEMS)).collect()[0]
     assert (empty.total, empty.rate) == (0, 0.0)
+
+
+def test_answers_round_trip_between_map_and_columns(spark):
+    from gateflow.functions.workflow import answers_from_columns, answers_to_columns
+
+    qs = ["q1", "q2", "q3"]
+    df = spark.createDataFrame([({"q1": True, "q2": False},), ({},), (None,)], "answers map<string,boolean>")
+    wide = df.select(*answers_to_columns("answers", qs))
+    assert [tuple(r) for r in wide.collect()] == [(True, False, None), (None, None, None), (None, None, None)]
+    back = [r.m for r in wide.select(answers_from_columns(qs).alias("m")).collect()]
+    assert back == [{"q1": True, "q2": False}, {}, {}]
