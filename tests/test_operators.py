@@ -101,3 +101,14 @@ def test_answers_round_trip_between_map_and_columns(spark):
     assert [tuple(r) for r in wide.collect()] == [(True, False, None), (None, None, None), (None, None, None)]
     back = [r.m for r in wide.select(answers_from_columns(qs).alias("m")).collect()]
     assert back == [{"q1": True, "q2": False}, {}, {}]
+
+
+def test_command_line_runs_a_job(spark, sf_small, tmp_path):
+    from gateflow.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"contract_monitor", "validate_commands", "stream_monitor_refresh"} <= set(jobs)
+    out = str(tmp_path / "monitor")
+    assert main(["contract_monitor", "--tables", sf_small, "--out", out, "--param", "as_of=2024-02-01"]) == 0
+    got = spark.read.parquet(out)
+    assert got.count() > 0 and "deadline_class" in got.columns
