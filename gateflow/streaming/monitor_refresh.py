@@ -1,11 +1,15 @@
 """Keep the contract monitor current as export files arrive.
 
 Each micro-batch of export lines is imported against the items known so
-far (the base sheet plus every earlier batch's additions), the new items
-are written under the batch's own folder, and the monitor is recomputed
-over the whole item set and written under the same batch id.  A batch that
-is replayed rewrites its own folders from the same inputs; a file that
-arrives again adds nothing, since its ids are already active.
+far (the base sheet plus every earlier batch's additions) and the new items
+are written under the batch's own folder.  Imports only add ids that were
+not active, so the monitor is maintained incrementally: a per-contract
+state (item count, earliest due date, first owner and its position) is
+combined with the new items' per-contract summary, and the monitor is
+derived from it.  A batch costs work in proportion to its new rows and the
+number of contracts, not to all items.  A replayed batch rewrites its own
+folders from the same inputs; a file that arrives again adds nothing, since
+its ids are already active.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from pyspark.sql import functions as F
 from gateflow import config as C
 from gateflow.operators.positions import append_after
 from gateflow.plans.ingest import import_rows
-from gateflow.plans.items import active_items, contract_monitor
+from gateflow.functions.dates import parse_due_date
+from gateflow.functions.workflow import days_left, deadline_class
+from gateflow.plans.items import active_items
 from gateflow.schemas import EXPORT_ROWS, ITEM_COLUMNS, ORDER_ITEMS
 from gateflow.sources.tables import read_table
 from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, read_batches, run_available
@@ -30,6 +36,45 @@ def items_before(spark: SparkSession, base_items: DataFrame, run_dir: str, batch
     return base_items.unionByName(added.filter(F.col("batch_id") < batch_id).select(*ITEM_COLUMNS))
 
 
+def contract_state(items: DataFrame) -> DataFrame:
+    """Per non-null contract: item count, earliest due date, first non-null owner and its position."""
+    owner_seq = F.when(F.col("owner").isNotNull(), F.col("row_seq"))
+    return (
+        items.filter(F.col("ctr").isNotNull())
+        .groupBy("ctr")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.min(parse_due_date("due_raw")).alias("due_date"),
+            F.min_by("owner", owner_seq).alias("owner"),
+            F.min(owner_seq).alias("owner_seq"),
+        )
+    )
+
+
+def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Contract states of two disjoint item sets, combined into the state of their union."""
+    x, y = a.alias("x"), b.alias("y")
+    j = x.join(y, F.col("x.ctr") == F.col("y.ctr"), "full_outer")
+    first_is_x = F.col("y.owner_seq").isNull() | (F.col("x.owner_seq") < F.col("y.owner_seq"))
+    return j.select(
+        F.coalesce("x.ctr", "y.ctr").alias("ctr"),
+        (F.coalesce("x.n_items", F.lit(0)) + F.coalesce("y.n_items", F.lit(0))).alias("n_items"),
+        F.least("x.due_date", "y.due_date").alias("due_date"),
+        F.when(first_is_x & F.col("x.owner_seq").isNotNull(), F.col("x.owner")).otherwise(F.col("y.owner")).alias(
+            "owner"
+        ),
+        F.least("x.owner_seq", "y.owner_seq").alias("owner_seq"),
+    )
+
+
+def monitor_from_state(state: DataFrame, as_of: str) -> DataFrame:
+    """The contract monitor's columns from a contract state."""
+    d = days_left("due_date", as_of)
+    return state.select(
+        "ctr", "n_items", "due_date", "owner", d.alias("days_left"), deadline_class(d).alias("deadline_class")
+    )
+
+
 def start_monitor_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -79,9 +124,16 @@ def start_monitor_refresh(
             "unit",
         )
         added = append_after(current, new, ["file_name", "line_no"]).select(*ITEM_COLUMNS)
-        added.write.mode("overwrite").parquet(batch_path(f"{run_dir}/added", batch_id))
-        everything = items_before(spark, base_items, run_dir, batch_id + 1)
-        monitor = contract_monitor(active_items(everything), as_of)
+        added_path = batch_path(f"{run_dir}/added", batch_id)
+        added.write.mode("overwrite").parquet(added_path)
+        if batch_id == 0:
+            before = contract_state(active_items(base_items))
+        else:
+            before = spark.read.parquet(batch_path(f"{run_dir}/state", batch_id - 1))
+        after = combine_states(before, contract_state(spark.read.schema(ORDER_ITEMS).parquet(added_path)))
+        state_path = batch_path(f"{run_dir}/state", batch_id)
+        after.write.mode("overwrite").parquet(state_path)
+        monitor = monitor_from_state(spark.read.parquet(state_path), as_of)
         monitor.write.mode("overwrite").parquet(batch_path(f"{run_dir}/monitor", batch_id))
 
     w = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
