@@ -678,3 +678,35 @@ SELECT command_id, item_id, new_owner AS owner, strftime(new_due, '%Y-%m-%d') AS
   schedule_impact, cost_impact, date_trunc('minute', submitted_at) AS logged_at
 FROM j WHERE verdict = 'accepted' AND action = 'amend'
 """
+
+
+def _batch_summary_sql() -> str:
+    from gateflow.plans import sqlparts as Q
+
+    return _decided_sql() + f""",
+acc AS (SELECT * FROM j WHERE verdict = 'accepted'),
+n_sheet AS (SELECT (SELECT count(DISTINCT {Q.strip('item_id')}) FROM order_items WHERE item_id IS NOT NULL)
+                 + (SELECT count(*) FROM order_items WHERE item_id IS NULL) AS n),
+reopened AS (SELECT DISTINCT item_id FROM acc WHERE action = 'reopen'),
+mirror_ids AS (SELECT DISTINCT id_item FROM mirror_items),
+counts AS (
+  SELECT 'items' AS output, (SELECT n FROM n_sheet) - count(*) FILTER (WHERE action = 'archive')
+           + count(*) FILTER (WHERE action = 'reopen') AS n_rows FROM acc
+  UNION ALL SELECT 'archive', (SELECT count(*) FROM finished_items
+           WHERE item_id IS NULL OR {Q.strip('item_id')} NOT IN (SELECT item_id FROM reopened))
+           + (SELECT count(*) FROM acc WHERE action = 'archive')
+  UNION ALL SELECT 'checklist_rows', count(*) FILTER (WHERE action IN ('advance', 'finish_rework')) FROM acc
+  UNION ALL SELECT 'audit_rows', count(*) FILTER (WHERE action IN ('advance', 'flag_rework', 'reopen', 'amend'))
+           FROM acc
+  UNION ALL SELECT 'rework_rows', count(*) FILTER (WHERE action = 'flag_rework') FROM acc
+  UNION ALL SELECT 'mirror_items', (SELECT count(*) FROM mirror_items)
+           + count(DISTINCT item_id) FILTER (WHERE action <> 'archive' AND item_id NOT IN (SELECT id_item FROM mirror_ids))
+           FROM acc
+  UNION ALL SELECT 'mirror_checklists', count(*) FILTER (WHERE action IN ('advance', 'finish_rework')) FROM acc
+  UNION ALL SELECT 'verdict:' || verdict, count(*) FROM j GROUP BY verdict)
+SELECT output, n_rows FROM counts
+"""
+
+
+# Row counts of every output of one batch over all submitted commands.
+APPLY_COMMAND_BATCH_SQL = _batch_summary_sql()

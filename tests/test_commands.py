@@ -30,3 +30,8 @@ def test_verdicts_written_apart(spark, odd_dir, tmp_path):
         "outcome=accepted", "outcome=deferred", "outcome=rejected"
     ]
     assert spark.read.parquet(out).count() == v.count()
+
+
+def test_apply_command_batch_matches_sql(spark, odd_dir, sf_mid):
+    assert_same(K.apply_command_batch_job(spark, odd_dir), duck(odd_dir), K.APPLY_COMMAND_BATCH_SQL)
+    assert_same(K.apply_command_batch_job(spark, sf_mid), duck(sf_mid), K.APPLY_COMMAND_BATCH_SQL)
