@@ -12,9 +12,12 @@ def filter_facets(df: DataFrame, **lists: Iterable[str] | None) -> DataFrame:
     """Optional IN-list filters combined with AND.
 
     An empty or missing list means no filter (``isin([])`` would drop every
-    row).  Matching is exact and case-sensitive.
+    row); a single string means a one-value list.  Matching is exact and
+    case-sensitive.
     """
     for name, values in lists.items():
+        if isinstance(values, str):
+            values = [values]
         vals = list(values) if values is not None else []
         if vals:
             df = df.filter(F.col(name).isin(vals))

@@ -41,6 +41,7 @@ def test_empty_facet_list_means_no_filter(spark):
     assert filter_facets(df, ctr=[]).count() == 3
     assert filter_facets(df, ctr=None).count() == 3
     assert filter_facets(df, ctr=["a"]).count() == 1
+    assert filter_facets(df, ctr="a").count() == 1
 
 
 def test_upsert_overwrites_with_nulls_and_never_deletes(spark):
