@@ -226,6 +226,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     return rows.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group left; all columns stay.
+
+    An id is kept if any of its rows is, and of rows with equal ids one stays.
+    Documents without words, and those with a null id, stay.
+    """
+    found = near_duplicates(docs, percent, id_col, text_col).filter("doc_id is not null")
+    ids = found.groupBy(F.col("doc_id").alias("_id")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    ids = written(ids.filter("not _kept or _n > 1"), "dropped-or-repeated")
+    few = ids.count() <= BROADCAST_ROWS
+    marked = docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("_id"), "left").filter("_kept is null or _kept")
+    once = marked.filter("_n is null or _n = 1").select(*docs.columns)
+    if ids.filter("_kept").isEmpty():
+        return once
+    return once.unionByName(marked.filter("_n > 1").select(*docs.columns).dropDuplicates([id_col]))
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_text_table(spark, folder, "documents"))
