@@ -16,6 +16,8 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -86,9 +88,9 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rank and row hash of each document, by which its segments find it again."""
+    """Rank of each document, and a short hash that tells rows with equal ids apart, to find it again."""
     last = F.lit(2**63 - 1)
-    return docs.withColumn("_rank", F.coalesce(F.col(id_col).cast("long"), last)).withColumn("_row", F.xxhash64(id_col, text_col))
+    return docs.withColumn("_rank", F.coalesce(F.col(id_col).cast("long"), last)).withColumn("_row", F.shiftrightunsigned(F.xxhash64(text_col), 48))
 
 
 def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFrame:
@@ -120,41 +122,42 @@ def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFram
 
 def _owned(distinct: DataFrame) -> DataFrame:
     """Runs of windows of each different segment that a smaller id has than the largest with that segment."""
-    names = ["anchor", "segment", "runs"]
+    names = ["segment", "runs"]
     run = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("owner", pa.int64())]))
 
-    def settle(rows: list[tuple]) -> pa.RecordBatch:
-        anchors, texts, least, greatest = zip(*rows, strict=True)
-        out = []
-        for owners, most in zip(first_owners(list(texts), np.array(least)), greatest, strict=True):
-            cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
-            out.append([(int(a), int(b) - 1 + WINDOW, int(owners[a])) for a, b in zip(cuts, cuts[1:], strict=False) if owners[a] < most])
-        kept = [i for i, x in enumerate(out) if x]
-        columns = [pa.array([anchors[i] for i in kept], pa.int64()), pa.array([texts[i] for i in kept], pa.binary()), pa.array([out[i] for i in kept], run)]
-        return pa.RecordBatch.from_arrays(columns, names)
+    def settle(rows: list[tuple], alone: list[tuple]) -> pa.RecordBatch:
+        """``alone``: segments without another at their anchor, whose windows are all their own."""
+        texts, found = [r[1] for r in alone], [[(0, len(r[1]), r[2])] for r in alone]
+        if rows:
+            _, several, least, greatest = zip(*rows, strict=True)
+            for text, owners, most in zip(several, first_owners(list(several), np.array(least)), greatest, strict=True):
+                cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+                runs = [(int(a), int(b) - 1 + WINDOW, int(owners[a])) for a, b in zip(cuts, cuts[1:], strict=False) if owners[a] < most]
+                if runs:
+                    texts.append(text)
+                    found.append(runs)
+        return pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(found, run)], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[tuple] = []
-        group: list[tuple] = []
+        alone: list[tuple] = []
         held = 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and row[0] != group[0][0]:
-                    if min(r[2] for r in group) < max(r[3] for r in group):  # two documents have the anchor
-                        block += group
-                        held += sum(len(r[1]) for r in group)
-                    group = []
-                    if held >= BLOCK:
-                        yield settle(block)
-                        block, held = [], 0
-                group.append(row)
-        if group and min(r[2] for r in group) < max(r[3] for r in group):
-            block += group
-        if block:
-            yield settle(block)
+        for _, rows in groupby((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True)), itemgetter(0)):
+            group = list(rows)
+            if min(r[2] for r in group) == max(r[3] for r in group):  # one document has the anchor
+                continue
+            if len(group) == 1:
+                alone += group
+            else:
+                block += group
+                held += sum(len(r[1]) for r in group)
+            if held >= BLOCK or len(alone) >= BLOCK:
+                yield settle(block, alone)
+                block, alone, held = [], [], 0
+        yield settle(block, alone)
 
     dealt = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "segment", "least", "greatest")
-    return dealt.mapInArrow(sort, "anchor long, segment binary, runs array<struct<begin: int, end: int, owner: long>>")
+    return dealt.mapInArrow(sort, "segment binary, runs array<struct<begin: int, end: int, owner: long>>")
 
 
 def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
@@ -165,8 +168,8 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     found = written(_segments_of(docs, text_col, False).join(F.broadcast(shared) if few else shared, "anchor"), "shared-segments")
     distinct = found.groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))
     key = F.xxhash64("segment").alias("key")
-    owned = _owned(distinct).select("anchor", key, "runs")
-    hits = found.select("_rank", "_row", "anchor", "start", key).join(owned, ["anchor", "key"])
+    owned = _owned(distinct).select(key, "runs")
+    hits = found.select("_rank", "_row", F.col("start").cast("int").alias("start"), key).join(owned, "key")
     hits = hits.select("_rank", "_row", "start", F.explode("runs").alias("run")).filter("run.owner < _rank")
     span = F.struct((F.col("start") + F.col("run.begin")).alias("start"), (F.col("start") + F.col("run.end")).alias("end"))
     return written(hits.groupBy("_rank", "_row").agg(F.collect_list(span).alias("_spans")), "repeats")
