@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-mm-dd, optionally followed by a time of day.
-_ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?$"
+_ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?\z"
 # a/b/yyyy with one- or two-digit a and b.
-_SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # d/m/yyyy H:mm with one- or two-digit fields, as sheets stamp times.
-_SHEET_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+_SHEET_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from gateflow.functions.dates import in_day_range, parse_sheet_time
 from gateflow.operators.relational import filter_facets
 from gateflow.plans import sqlparts as Q
 from gateflow.plans.rework import default_period
-from gateflow.sources.tables import read_table
+from gateflow.sources.tables import CSV_TEXT, read_table, read_text_csv
 
 Names = Iterable[str] | None
 
@@ -147,7 +147,13 @@ def export_audit_rows(log: DataFrame, **params) -> DataFrame:
 
 
 def export_audit_file_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return export_audit_rows(_log(spark, folder))
+    """Writes the whole log to a new folder and returns the file's rows."""
+    from gateflow.streaming.common import new_run_dir
+
+    log = _log(spark, folder)
+    path = write_audit_file(log, new_run_dir(spark, "audit-export"), f"{C.DEFAULT_AS_OF}T00:00:00")
+    rows = export_audit_rows(log)
+    return read_text_csv(spark, path, rows.schema) if path else rows
 
 
 def audit_file_name(run_at: str) -> str:
@@ -169,7 +175,7 @@ def write_audit_file(log: DataFrame, out_dir: str, run_at: str, **params) -> str
         return None
     path = f"{out_dir.rstrip('/')}/{audit_file_name(run_at)}"
     ordered = m.repartitionByRange(F.desc("t"), "row_seq").sortWithinPartitions(F.desc("t"), "row_seq")
-    ordered.select(*AUDIT_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
+    ordered.select(*AUDIT_COLUMNS).write.mode("errorifexists").options(**CSV_TEXT).csv(path)
     return path
 
 

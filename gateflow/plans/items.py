@@ -257,10 +257,10 @@ def amend_defaults(items: DataFrame, selection: DataFrame, as_of: str = C.DEFAUL
 
 def contract_item_counts(items: DataFrame) -> DataFrame:
     """Items per contract (null contract its own row) plus one total row."""
-    r = items.rollup("ctr").agg(F.count(F.lit(1)).alias("n_items"), F.grouping("ctr").alias("_g"))
-    return r.select(
-        F.when(F.col("_g") == 1, "all").otherwise("contract").alias("scope"), "ctr", "n_items"
-    )
+    n = F.count(F.lit(1)).alias("n_items")
+    each = items.groupBy("ctr").agg(n).select(F.lit("contract").alias("scope"), "ctr", "n_items")
+    total = items.agg(n).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("ctr"), "n_items")
+    return each.unionByName(total)
 
 
 def contract_item_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Learned risk scores: late delivery and entry into rework.
 
-Both are Spark ML pipelines (string indexing, one-hot encoding, logistic
-regression) trained on features built with DataFrame operations, so
-training and scoring are distributed; nothing is collected to the driver
-but the fitted coefficients.  ``evaluate_*`` fit on one random part and
+Both are Spark ML pipelines (hashed features, logistic regression) trained
+on features built with DataFrame operations.  Owners, units and product words
+are hashed to a fixed number of features, so no list of them is gathered;
+training and scoring are distributed, and only the fitted coefficients reach
+the driver.  ``evaluate_*`` fit on one random part and
 report the area under the ROC curve on the held-out rest.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from gateflow.plans.items import active_items
 from gateflow.plans.mirror import latest_archive_rows
 from gateflow.sources.tables import read_table
 
-CATEGORICAL = ("owner_key", "product_type", "unit_key", "due_month")
+HASHED_FEATURES = 1 << 12
+CATEGORICAL = ("owner_key", "unit_key", "due_month")
 NUMERIC = ("log_quantity", "due_weekday", "has_due")
 
 
@@ -39,7 +41,7 @@ def item_features(rows: DataFrame) -> DataFrame:
     return rows.select(
         "*",
         _lower_key(F.col("owner")).alias("owner_key"),
-        _lower_key(F.split(F.col("product"), " ").getItem(0)).alias("product_type"),
+        F.split(_lower_key(F.col("product")), r"\s+").alias("product_words"),
         _lower_key(F.col("unit")).alias("unit_key"),
         F.coalesce(F.month(due).cast("string"), F.lit("none")).alias("due_month"),
         F.log1p(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("log_quantity"),
@@ -49,12 +51,11 @@ def item_features(rows: DataFrame) -> DataFrame:
 
 
 def _pipeline(categorical, numeric, label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in categorical]
-    enc = OneHotEncoder(inputCols=[c + "_i" for c in categorical], outputCols=[c + "_v" for c in categorical],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[c + "_v" for c in categorical] + list(numeric), outputCol="features")
+    keys = FeatureHasher(inputCols=list(categorical), outputCol="hashed_keys", numFeatures=HASHED_FEATURES)
+    words = HashingTF(inputCol="product_words", outputCol="hashed_words", numFeatures=HASHED_FEATURES, binary=True)
+    vec = VectorAssembler(inputCols=["hashed_keys", "hashed_words", *numeric], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.05)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[keys, words, vec, lr])
 
 
 def _band(p: Column) -> Column:
@@ -86,9 +87,8 @@ def evaluate_late_delivery(archive: DataFrame, seed: int = 7) -> float:
 
 
 def late_delivery_scores(model: PipelineModel, items: DataFrame) -> DataFrame:
-    """Probability that each open active item is delivered late."""
-    open_items = items.filter(~F.col("status").eqNullSafe(F.lit(C.STATUS_DONE)))
-    scored = model.transform(item_features(open_items))
+    """Probability that each active item is delivered late."""
+    scored = model.transform(item_features(items))
     p = vector_to_array("probability").getItem(1)
     return scored.select(
         "item_id", "ctr", "owner", "status", parse_due_date("due_raw").alias("due_date"),

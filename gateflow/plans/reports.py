@@ -18,7 +18,7 @@ from gateflow.functions.text import contains_keyword, has_keyword, strip_text
 from gateflow.operators.relational import filter_facets
 from gateflow.plans import sqlparts as Q
 from gateflow.plans.items import active_items
-from gateflow.sources.tables import read_table
+from gateflow.sources.tables import CSV_TEXT, read_table, read_text_csv
 
 Names = Iterable[str] | None
 
@@ -189,8 +189,15 @@ def checklist_report_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame
 
 
 def export_checklist_reports_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the report files to a new folder and returns their rows."""
+    from gateflow.streaming.common import new_run_dir
+
     rows = checklist_report_rows(*_dossier_inputs(spark, folder))
-    return rows.drop("logged_at")
+    out = f"{new_run_dir(spark, 'checklist-reports')}/reports"
+    write_checklist_reports(rows, out)
+    returned = rows.drop("logged_at")
+    filed = returned.select(*[c for c in returned.columns if c != "report_type"], "report_type").schema
+    return read_text_csv(spark, out, filed).select(*returned.columns)
 
 
 def write_checklist_reports(rows: DataFrame, out_dir: str) -> None:
@@ -207,7 +214,7 @@ def write_checklist_reports(rows: DataFrame, out_dir: str) -> None:
         ordered.drop("logged_at")
         .write.mode("errorifexists")
         .partitionBy("report_type")
-        .option("header", True)
+        .options(**CSV_TEXT)
         .csv(out_dir)
     )
 

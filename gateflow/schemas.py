@@ -76,6 +76,18 @@ EXPORT_TEXT_FIELDS = (
     "qty_text",
     "unit_text",
 )
+# Headers of the production system's export files.
+EXPORT_HEADERS = {
+    "cost_centre": "Centro de custo",
+    "schedule_id": "Id Programação",
+    "site": "Obra",
+    "item": "Item",
+    "product": "Produto",
+    "manager": "Gestor",
+    "due_text": "Data Entrega",
+    "qty_text": "Quantidade",
+    "unit_text": "Unidade",
+}
 EXPORT_ROWS = _struct(("file_name", _S), ("line_no", _L), *[(n, _S) for n in EXPORT_TEXT_FIELDS])
 USER_ACTIONS = _struct(
     ("command_id", _L),

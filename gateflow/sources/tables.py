@@ -7,10 +7,11 @@ declared schema, so column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gateflow.schemas import EXPORT_TEXT_FIELDS, TABLES
+from gateflow.schemas import EXPORT_HEADERS, EXPORT_TEXT_FIELDS, TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,31 +40,46 @@ def read_table(spark: SparkSession, folder: str, name: str, optional: bool = Fal
     return scan_optional(spark, path, schema) if optional else scan_table(spark, path, schema)
 
 
-def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+# Options under which quotes, line ends and outer spaces survive writing and reading.
+CSV_TEXT = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files written with ``CSV_TEXT``: a quoted empty cell is empty text, an unquoted one null."""
+    marker = "\x01"
+    cells = spark.read.options(**CSV_TEXT, emptyValue=marker).schema(schema).csv(path)
+    return cells.select(
+        *[F.when(F.col(f.name) == marker, "").otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else f.name for f in schema]
+    )
+
+
+def scan_export_csv(spark: SparkSession, paths: str | list[str], most_columns: int = 64) -> DataFrame:
     """Read production-system CSV exports (header row, all text).
 
-    Returns the export columns plus ``file_name`` (base name of the file) and
-    ``line_no``, the 1-based data line within its file.  Line numbers come
-    from the file split and position, so they follow file order without a
-    global sort: each file is read as one split (CSV files are small and are
-    not split when ``multiLine`` is on) and numbered with a window per file.
+    Columns are found by their header in each file, in any order and among
+    any others; a file may also carry the names of the export table.  A
+    missing column is null.  Returns the export columns plus ``file_name``
+    (base name of the file) and ``line_no``, the 1-based data line within its
+    file.  Each file is one split (``multiLine`` files are not divided), so a
+    window per file numbers its lines and hands them its header.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_TEXT_FIELDS])
+    cells = [f"_c{i}" for i in range(most_columns)]
     raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
+        spark.read.option("multiLine", True)
         .option("encoding", "UTF-8")
-        .schema(schema)
+        .option("escape", '"')
+        .schema(", ".join(f"{c} string" for c in cells))
         .csv(paths)
-        .withColumn("_path", F.col("_metadata.file_path"))
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_pos"))
     )
-    w = Window.partitionBy("_path").orderBy("_pos")
-    return raw.select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
-        F.row_number().over(w).cast("long").alias("line_no"),
-        *EXPORT_TEXT_FIELDS,
+    lines = Window.partitionBy("_path").orderBy("_pos")
+    numbered = raw.withColumn("_header", F.first("_cells").over(lines)).withColumn("line_no", F.row_number().over(lines).cast("long") - 1)
+    header = F.transform("_header", lambda name: F.regexp_replace(F.trim(name), "^\ufeff", ""))
+
+    def column(name: str) -> Column:
+        place = F.greatest(F.array_position(header, EXPORT_HEADERS[name]), F.array_position(header, name))
+        return F.try_element_at("_cells", F.nullif(place.cast("int"), F.lit(0))).alias(name)
+
+    return numbered.filter("line_no > 0").select(
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"), "line_no", *map(column, EXPORT_TEXT_FIELDS)
     )

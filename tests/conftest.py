@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -6,18 +5,6 @@ import pytest
 
 from gateflow.session import build_session
 
-TABLE_NAMES = (
-    "order_items",
-    "finished_items",
-    "change_log",
-    "gate_checks",
-    "rework_entries",
-    "export_rows",
-    "user_actions",
-    "mirror_items",
-    "mirror_audit",
-)
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -53,39 +40,3 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="gateflow-test-")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLE_NAMES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
-    if isinstance(v, dict):
-        return tuple(sorted(v.items()))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql: str):
-    got = rows_of(df)
-    want = sql_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        sg, sw = set(got), set(want)
-        raise AssertionError(f"only spark {list(sg - sw)[:3]}; only sql {list(sw - sg)[:3]}")

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, duck
+from tests_support import assert_same, duck
 
 from gateflow.plans import archive as A
 from gateflow.plans import audit as U

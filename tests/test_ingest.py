@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, duck
+from tests_support import assert_same, duck
 
 from gateflow.plans import ingest as G
 from gateflow.plans import signoffs as S
@@ -50,8 +50,8 @@ def test_set_status_bulk_twice_equals_once(spark, odd_dir):
     items = read_table(spark, odd_dir, "order_items")
     ids = spark.createDataFrame([(" CC-100-10657",), ("nope",), (None,)], "item_id string")
     once = G.set_status_bulk(items, ids, C.STATUS_DONE)
-    full = once.join(items.select("row_seq", "site", "item_label", "quantity", "unit"), "row_seq")
-    twice = G.set_status_bulk(full.select(*items.columns), ids, C.STATUS_DONE)
+    assert once.columns == items.columns
+    twice = G.set_status_bulk(once, ids, C.STATUS_DONE)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     hit = once.filter("item_id = 'CC-100-10657'").collect()
     assert len(hit) <= 1 and all(r.status == C.STATUS_DONE for r in hit)
@@ -93,3 +93,20 @@ def test_csv_export_folder_reads_like_the_table(spark, odd_dir, tmp_path):
     for r in rows:
         g = by_key[(r.file_name, r.line_no)]
         assert all((g[c] or "") == (r[c] or "") for c in EXPORT_TEXT_FIELDS)
+
+
+def test_exports_are_read_by_header_in_any_order(spark, tmp_path):
+    from gateflow.sources.tables import scan_export_csv
+
+    # Made-up export files with quotes, line ends and outer spaces in their cells.
+    (tmp_path / "a.csv").write_text(
+        'Obra,Centro de custo,Extra,Id Programação,Produto\n" North ",CC-1,x,12,"Mesa 40"" larga, lisa\nclara"\n', encoding="utf-8"
+    )
+    (tmp_path / "b.csv").write_text("Produto,Id Programação,Centro de custo\nBanco,7,CC-2\nMesa,8,CC-2\n", encoding="utf-8")
+    rows = scan_export_csv(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    got = [(r.file_name, r.line_no, r.cost_centre, r.schedule_id, r.site, r.product, r.manager) for r in rows]
+    assert got == [
+        ("a.csv", 1, "CC-1", "12", " North ", 'Mesa 40" larga, lisa\nclara', None),
+        ("b.csv", 1, "CC-2", "7", None, "Banco", None),
+        ("b.csv", 2, "CC-2", "8", None, "Mesa", None),
+    ]

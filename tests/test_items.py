@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_same, duck
+from tests_support import assert_same, duck
 
 from gateflow import config as C
 from gateflow.plans import items as I

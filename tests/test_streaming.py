@@ -66,6 +66,20 @@ def test_audit_mirror_stream_equals_batch_sync(spark, odd_dir):
     _same(got, want)
 
 
+def test_audit_mirror_restart_counts_from_the_first_start(spark):
+    from gateflow.schemas import CHANGE_LOG
+
+    src, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    # Two equal made-up log rows, with a restart between them.
+    row = spark.createDataFrame([tuple(1 if f.name == "row_seq" else "x" for f in CHANGE_LOG)], CHANGE_LOG)
+    mirror = M.audit_as_mirror_text(row).limit(0)
+    for _ in range(2):
+        row.coalesce(1).write.mode("append").parquet(src)
+        run_available(audit_mirror.start_audit_mirror(spark, src, mirror, run))
+        mirror = audit_mirror.inserted_rows(spark, run)
+    assert mirror.count() == 2
+
+
 def test_monitor_refresh_equals_batch_import(spark, odd_dir):
     src = tempfile.mkdtemp(prefix="stream-src-")
     run = tempfile.mkdtemp(prefix="stream-run-")
@@ -110,7 +124,7 @@ def test_command_processing_resumes(spark, odd_dir):
 
 
 def test_monitor_refresh_matches_sql(spark, odd_dir):
-    from conftest import assert_same, duck
+    from tests_support import assert_same, duck
 
     got = monitor_refresh.stream_monitor_refresh_job(spark, odd_dir)
     assert_same(got, duck(odd_dir), monitor_refresh.STREAM_MONITOR_REFRESH_SQL)

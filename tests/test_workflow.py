@@ -20,7 +20,8 @@ from gateflow.schemas import (
     REWORK_ENTRIES,
     USER_ACTIONS,
 )
-from gateflow.sources.tables import read_table
+from gateflow.sources.tables import read_table, read_text_csv
+from tests_support import rows_of
 
 T0 = dt.datetime(2024, 1, 20, 9, 30, 15)
 
@@ -146,16 +147,16 @@ def test_checklist_report_files(spark, odd_dir, tmp_path):
     Rp.write_checklist_reports(rows, out)
     folders = sorted(d for d in os.listdir(out) if d.startswith("report_type="))
     assert folders == ["report_type=certificate", "report_type=dossier", "report_type=impediments"]
-    back = spark.read.option("header", True).option("multiLine", True).csv(out)
-    assert back.count() == rows.count()
+    want = rows.select(*[c for c in rows.columns if c not in ("logged_at", "report_type")], "report_type")
+    assert rows_of(read_text_csv(spark, out, want.schema)) == rows_of(want)
 
 
 def test_audit_file_named_by_run_time_and_skipped_when_empty(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "change_log")
     path = U.write_audit_file(log, str(tmp_path), "2024-01-20T18:05:00")
     assert path.endswith("auditoria_20240120_1805")
-    back = spark.read.option("header", True).option("multiLine", True).csv(path)
-    assert back.count() == U.export_audit_rows(log, as_of="2024-01-20").count()
+    want = U.export_audit_rows(log, as_of="2024-01-20")
+    assert rows_of(read_text_csv(spark, path, want.schema)) == rows_of(want)
     assert U.write_audit_file(log, str(tmp_path), "1990-01-01T00:00:00") is None
 
 
@@ -169,3 +170,18 @@ def test_risk_scores_are_probabilities(spark, odd_dir):
     stats = df.agg({"p_late": "min"}).collect()[0][0], df.agg({"p_late": "max"}).collect()[0][0]
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert df.count() == df.select("item_id").distinct().count()
+    assert df.count() == active_items(read_table(spark, odd_dir, "order_items")).count()
+
+
+def test_text_after_a_date_is_no_date(spark):
+    from gateflow.functions.dates import parse_due_date
+
+    # Made-up cells with a line end after the date.
+    cells = spark.createDataFrame([("2024-01-25",), ("2024-01-25\n",), ("5/1/2024\n",)], "due string")
+    assert [r[0] is None for r in cells.select(parse_due_date("due")).collect()] == [False, True, True]
+
+
+def test_total_of_an_empty_sheet(spark):
+    from gateflow.plans.items import contract_item_counts
+
+    assert [tuple(r) for r in contract_item_counts(spark.createDataFrame([], "ctr string")).collect()] == [("all", None, 0)]
