@@ -18,6 +18,7 @@ from gateflow.llm.source_mix import mix_documents
 from gateflow.llm.tables import read_text_table, tokenizer_text, written
 
 QUALITY = 0.3  # documents with a lower score go
+ALIKE = 80  # percent of their shingles that near duplicates share at least
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=ALIKE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ agree on a band may be alike.  Sets are then compared in full.
    returns each class's root, never all pairs.
 4. The components of these links give the groups.
 
-With bands of 8 values out of 400, two sets with a similarity of 0.85 share no
-band with a probability of about one in ten million.
+With 66 bands of 6 values, two sets with a similarity of 0.80 share no band
+with a probability of about two in a billion.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from gateflow.llm.components import components
 from gateflow.llm.tables import read_text_table, written
 
 SHINGLE = 5  # words
-FUNCTIONS = 200  # hash functions, each with a least and a greatest value
-BANDS = 50
+FUNCTIONS = 198  # hash functions, each with a least and a greatest value
+BANDS = 66
 BLOCK = 1000  # classes in a block of a large cluster
 BROADCAST_ROWS = 500_000  # more rows than this are joined by a shuffle
 _MIX = np.uint64(0x9E3779B97F4A7C15)
