@@ -1,15 +1,17 @@
 """Apply submitted commands continuously as they arrive.
 
-Each micro-batch takes the commands that arrived plus those deferred by the
-previous batch, validates them against the state the previous batch left,
-and applies the accepted ones (items, archive, logs and mirrors), writing
-every output under ``state/batch_id={N}``.  Batch N reads only batch N-1's
+Each micro-batch validates the commands that arrived against the state the
+previous batch left and applies the accepted ones (items, archive, logs and
+mirrors).  Commands deferred behind another one of their item are tried again
+on the new state, round after round, until none is left.  Every output is
+written under ``state/batch_id={N}``.  Batch N reads only batch N-1's
 folder (or the base tables for the first batch), so a replayed batch
 recomputes the same folder from the same inputs and the run resumes exactly
 where it stopped.
 
 The log tables only need their largest position to number new rows, so the
-state carries a one-row ``positions`` table instead of the whole logs.
+state carries a small ``positions`` table instead of the whole logs.  It also
+counts the rounds.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from gateflow import config as C
 from gateflow.plans.commands import apply_batch
 from gateflow.plans.replay import final_item_states
 from gateflow.schemas import FINISHED_ITEMS, MIRROR_ITEMS, ORDER_ITEMS, USER_ACTIONS
+from gateflow.session import checkpoint_dir
 from gateflow.sources.tables import read_table
 from gateflow.streaming.common import batch_path, file_stream, new_run_dir, read_batches, run_available
 
 LOGS = ("gate_checks", "change_log", "rework_entries")
+ROUNDS = "rounds"
 
 
 def _positions(df: DataFrame, name: str) -> DataFrame:
@@ -41,12 +45,11 @@ def seed_state(spark: SparkSession, folder: str, run_dir: str) -> None:
         f"{base}/finished_items"
     )
     read_table(spark, folder, "mirror_items").write.mode("overwrite").parquet(f"{base}/mirror_items")
-    pos = None
+    pos = spark.createDataFrame([(0, ROUNDS)], "row_seq long, log string")
     for name in LOGS:
         p = _positions(read_table(spark, folder, name), name)
-        pos = p if pos is None else pos.unionByName(p)
+        pos = pos.unionByName(p)
     pos.write.mode("overwrite").parquet(f"{base}/positions")
-    spark.createDataFrame([], USER_ACTIONS).write.mode("overwrite").parquet(f"{base}/pending")
 
 
 def _state_dir(run_dir: str, batch_id: int) -> str:
@@ -64,38 +67,39 @@ def start_command_processing(
     """Start the stream; ``seed_state`` must have filled ``{run_dir}/base``."""
     commands = file_stream(spark, source_dir, USER_ACTIONS, glob, max_files_per_trigger)
     gates = C.gates_df(spark)
+    checkpoint_dir(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = _state_dir(run_dir, batch_id - 1)
         items = spark.read.schema(ORDER_ITEMS).parquet(f"{prev}/order_items")
         archive = spark.read.schema(FINISHED_ITEMS).parquet(f"{prev}/finished_items")
         mirror = spark.read.schema(MIRROR_ITEMS).parquet(f"{prev}/mirror_items")
-        pending = spark.read.schema(USER_ACTIONS).parquet(f"{prev}/pending")
         pos = spark.read.parquet(f"{prev}/positions")
-
-        def log(name: str) -> DataFrame:
-            return pos.filter(F.col("log") == name).select("row_seq")
-
-        cmds = pending.unionByName(batch.select(*USER_ACTIONS.fieldNames()))
-        r = apply_batch(cmds, items, archive, mirror, gates, log("gate_checks"), log("change_log"),
-                        log("rework_entries"))
+        cmds = batch.select(*USER_ACTIONS.fieldNames()).checkpoint(eager=True)
         out = _state_dir(run_dir, batch_id)
-        r.items.write.mode("overwrite").parquet(f"{out}/order_items")
-        r.archive.write.mode("overwrite").parquet(f"{out}/finished_items")
-        r.mirror_items.write.mode("overwrite").parquet(f"{out}/mirror_items")
-        r.checklist_rows.write.mode("overwrite").parquet(f"{out}/append/gate_checks")
-        r.audit_rows.write.mode("overwrite").parquet(f"{out}/append/change_log")
-        r.rework_rows.write.mode("overwrite").parquet(f"{out}/append/rework_entries")
-        r.mirror_checklists.write.mode("overwrite").parquet(f"{out}/append/mirror_checklists")
-        r.verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
-        deferred = r.verdicts.filter(F.col("verdict") == "deferred").select("command_id")
-        cmds.join(deferred, "command_id", "left_semi").write.mode("overwrite").parquet(f"{out}/pending")
-        new_pos = None
-        for name, appended in (("gate_checks", r.checklist_rows), ("change_log", r.audit_rows),
-                               ("rework_entries", r.rework_rows)):
-            p = _positions(log(name).unionByName(appended.select("row_seq")), name)
-            new_pos = p if new_pos is None else new_pos.unionByName(p)
-        new_pos.write.mode("overwrite").parquet(f"{out}/positions")
+        mode = "overwrite"  # the first round replaces what an interrupted run of this batch left
+        while mode == "overwrite" or not cmds.isEmpty():
+            logs = {name: pos.filter(F.col("log") == name).select("row_seq") for name in LOGS}
+            r = apply_batch(cmds, items, archive, mirror, gates, *logs.values())
+            n_round = pos.filter(F.col("log") == ROUNDS).withColumn("row_seq", F.col("row_seq") + 1)
+            appended = {"gate_checks": r.checklist_rows, "change_log": r.audit_rows, "rework_entries": r.rework_rows}
+            for name, rows in (appended | {"mirror_checklists": r.mirror_checklists}).items():
+                rows.write.mode(mode).parquet(f"{out}/append/{name}")
+            r.verdicts.crossJoin(n_round.select(F.col("row_seq").cast("int").alias("round"))).write.mode(mode).parquet(
+                f"{out}/verdicts"
+            )
+            new_pos = n_round
+            for name, rows in appended.items():
+                new_pos = new_pos.unionByName(_positions(logs[name].unionByName(rows.select("row_seq")), name))
+            pos = new_pos.checkpoint(eager=True)
+            items, archive, mirror = (df.checkpoint(eager=True) for df in (r.items, r.archive, r.mirror_items))
+            deferred = r.verdicts.filter(F.col("verdict") == "deferred").select("command_id")
+            cmds = cmds.join(deferred, "command_id", "left_semi").checkpoint(eager=True)
+            mode = "append"
+        items.write.mode("overwrite").parquet(f"{out}/order_items")
+        archive.write.mode("overwrite").parquet(f"{out}/finished_items")
+        mirror.write.mode("overwrite").parquet(f"{out}/mirror_items")
+        pos.write.mode("overwrite").parquet(f"{out}/positions")
         spark.createDataFrame([(batch_id,)], "done_batch long").write.mode("overwrite").parquet(
             batch_path(f"{run_dir}/progress", batch_id)
         )
@@ -123,10 +127,7 @@ def processing_result(spark: SparkSession, run_dir: str) -> DataFrame:
         applied = spark.createDataFrame([], "command_id long, item_id string, action string, round int")
     else:
         v = spark.read.parquet(f"{run_dir}/state/batch_id=*/verdicts")
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("int")
-        applied = v.filter(F.col("verdict") == "accepted").select(
-            "command_id", "item_id", "action", batch.alias("round")
-        )
+        applied = v.filter(F.col("verdict") == "accepted").select("command_id", "item_id", "action", "round")
     return final_item_states(items, archive, applied)
 
 

@@ -123,6 +123,13 @@ def test_command_processing_resumes(spark, odd_dir):
     assert seen == read_table(spark, odd_dir, "user_actions").count()
 
 
+def test_command_processing_settles_deferred_commands(spark, odd_dir):
+    from gateflow.plans.replay import command_replay_fixpoint_job
+
+    got = command_processing.stream_command_processing_job(spark, odd_dir)
+    _same(got, command_replay_fixpoint_job(spark, odd_dir))
+
+
 def test_monitor_refresh_matches_sql(spark, odd_dir):
     from tests_support import assert_same, duck
 
