@@ -7,6 +7,8 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 1. The anchor of a window is its 16-byte substring with the smallest hash.
    Equal windows have equal anchors.  Windows in a row with one anchor make a
    segment.  Anchors that two documents share are found by counting hashes.
+   Where an anchor's segments are too many for one task, their windows are
+   dealt out again by their two smallest hashes, then by more.
 2. Segments with a shared anchor are gathered by anchor, equal ones once.
    Blocks of them get a suffix array, in which equal windows are neighbours,
    and so each window learns the smallest id that has it.
@@ -32,7 +34,7 @@ WINDOW = 50  # bytes
 _ANCHOR = 16
 _STEP = 1 << 23  # bytes of a text that are searched for anchors at a time; places fit in 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
-BLOCK = 200_000  # bytes under one suffix array, or one anchor's segments if these are more
+BLOCK = 200_000  # bytes under one suffix array; one anchor has no more
 BROADCAST_ANCHORS = 2_000_000  # more rows than this are joined by a shuffle
 BROADCAST_ROWS = 300_000
 
@@ -120,6 +122,60 @@ def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFram
     return source.mapInArrow(cut, "anchor long" if only_anchors else "_rank long, _row long, anchor long, start long, segment binary")
 
 
+def split_segments(strings: list[bytes], n_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same ``n_least`` smallest hashes: the string's number, a key of the hashes, start and end."""
+    sizes = np.array([len(s) for s in strings])
+    windows = sizes - WINDOW + 1
+    number = np.repeat(np.arange(len(strings)), windows)
+    start = np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = _hashes(np.frombuffer(b"".join(strings), np.uint8)).view(np.uint64)
+    of_window = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW - _ANCHOR + 1)[start + np.repeat(np.cumsum(sizes) - sizes, windows)]
+    keys = np.full(len(number), n_least, np.uint64)
+    for column in np.sort(of_window, 1)[:, :n_least].T:
+        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + column
+    first = np.flatnonzero((start == 0) | np.append(True, keys[1:] != keys[:-1]))
+    last = np.append(first[1:], len(number)) - 1
+    return number[first], keys[first].view(np.int64), start[first], start[last] + WINDOW
+
+
+def _dealt_again(found: DataFrame, n_least: int) -> DataFrame:
+    """The windows of segments in shorter segments, whose anchors are keys of several hashes."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2048):
+                rows = batch.slice(at, 2048)
+                strings = rows.column("segment").to_pylist()
+                number, keys, starts, ends = split_segments(strings, n_least)
+                parts = [strings[i][a:b] for i, a, b in zip(number.tolist(), starts.tolist(), ends.tolist(), strict=True)]
+                ids = [rows.column(c).take(pa.array(number)) for c in ("_rank", "_row")]
+                begins = rows.column("start").to_numpy()[number] + starts
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(keys), pa.array(begins), pa.array(parts, pa.binary())], ["_rank", "_row", "anchor", "start", "segment"])
+
+    return found.select("_rank", "_row", "start", "segment").mapInArrow(split, "_rank long, _row long, anchor long, start long, segment binary")
+
+
+def fitting_segments(found: DataFrame) -> DataFrame:
+    """``found`` with the segments of every anchor dealt out until the different ones fit in a block.
+
+    The last keys hold all hashes of a window, so only equal windows, or
+    turns of one periodic text, are left together.
+    """
+    fitting, rest = None, found
+    for n_least in (2, 4, 8, 16, WINDOW - _ANCHOR + 1):
+        size = F.sum(F.length("segment"))
+        many = rest.groupBy("anchor").agg(size.alias("size")).filter(F.col("size") > BLOCK).select("anchor")
+        different = rest.join(F.broadcast(written(many, "common-anchors")), "anchor").groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))
+        large = different.groupBy("anchor").agg(size.alias("size"), (F.min("least") < F.max("greatest")).alias("shared"))
+        large = written(large.filter(F.col("size") > BLOCK).select("anchor", "shared"), "large-anchors")
+        if large.isEmpty():
+            break
+        small = rest.join(F.broadcast(large), "anchor", "left_anti").select(*found.columns)
+        fitting = small if fitting is None else fitting.unionByName(small)
+        rest = written(_dealt_again(rest.join(F.broadcast(large.filter("shared")), "anchor"), n_least), "segments-dealt-again")
+    return rest if fitting is None else fitting.unionByName(rest.select(*found.columns))
+
+
 def _owned(distinct: DataFrame) -> DataFrame:
     """Runs of windows of each different segment that a smaller id has than the largest with that segment."""
     names = ["segment", "runs"]
@@ -166,6 +222,7 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     shared = written(shared, "shared-anchors")
     few = shared.count() <= BROADCAST_ANCHORS
     found = written(_segments_of(docs, text_col, False).join(F.broadcast(shared) if few else shared, "anchor"), "shared-segments")
+    found = fitting_segments(found)
     distinct = found.groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))
     key = F.xxhash64("segment").alias("key")
     owned = _owned(distinct).select(key, "runs")

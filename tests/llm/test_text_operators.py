@@ -221,6 +221,28 @@ def test_repeated_passages_against_all_windows(docs, rows):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_a_common_phrase_does_not_gather_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK", 3000)
+    rng = random.Random(6)
+    # Made-up texts with one phrase in different surroundings; each fifth repeats the one before it.
+    texts = [("".join(rng.choices("abcdefgh", k=70)) + " all rights reserved by the owner " + "".join(rng.choices("abcdefgh", k=70))).encode() for _ in range(300)]
+    texts = [texts[i - 1][20:] if i % 5 == 4 else t for i, t in enumerate(texts)]
+    found = [(i, 0, int(a), int(start), t[start:end]) for i, t in enumerate(texts) for a, start, end in zip(*repeated_text.segments(t), strict=True)]
+    found = spark.createDataFrame(found, "_rank long, _row long, anchor long, start long, segment binary")
+
+    def largest(df):
+        return df.select("anchor", "segment").distinct().groupBy("anchor").agg(F.sum(F.length("segment")).alias("n")).agg(F.max("n")).first()[0]
+
+    assert largest(found) > 3000 >= largest(repeated_text.fitting_segments(found))
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        windows = [t[k : k + 50] for k in range(len(t) - 49)]
+        want[i] = len({k + j for k, w in enumerate(windows) if w in seen for j in range(50)})
+        seen.update(windows)
+    assert {r.doc_id: r.n_removed for r in repeated_text.cut_repeats(docs).select("doc_id", "cut.n_removed").collect()} == want
+
+
 OPERATORS = {
     "counts": lambda d: token_counts.count_tokens(d, tokenizer_text()),
     "packing": lambda d: packing.pack_documents(d, tokenizer_text()),
