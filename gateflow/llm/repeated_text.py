@@ -90,9 +90,9 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rank of each document, and a short hash that tells rows with equal ids apart, to find it again."""
+    """Rank of each document, and a hash of its text that tells rows with equal ids apart, to find it again."""
     last = F.lit(2**63 - 1)
-    return docs.withColumn("_rank", F.coalesce(F.col(id_col).cast("long"), last)).withColumn("_row", F.shiftrightunsigned(F.xxhash64(text_col), 48))
+    return docs.withColumn("_rank", F.coalesce(F.col(id_col).cast("long"), last)).withColumn("_row", F.xxhash64(text_col))
 
 
 def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFrame:

@@ -243,6 +243,11 @@ def test_a_common_phrase_does_not_gather_in_one_block(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in repeated_text.cut_repeats(docs).select("doc_id", "cut.n_removed").collect()} == want
 
 
+def test_rows_with_null_ids_are_told_apart(spark):
+    docs = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
+    assert repeated_text._keyed(docs, "doc_id", "text").select("_rank", "_row").distinct().count() == 3000
+
+
 OPERATORS = {
     "counts": lambda d: token_counts.count_tokens(d, tokenizer_text()),
     "packing": lambda d: packing.pack_documents(d, tokenizer_text()),
