@@ -206,6 +206,15 @@ def _links(docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("root", "one", "two").applyInArrow(compare, "class long, linked long")
 
 
+def _grouped(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Id, text hash, set size and group of each row; rows without words have no group."""
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    described = written(_described(docs), "shingle-classes")
+    groups = components(_links(docs, described, percent))
+    rows = described.select("doc_id", "text_hash", "n_shingles", "class").join(groups, F.col("class") == F.col("node"), "left")
+    return rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "class").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -216,31 +225,33 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     part but never gives a group its id, unless all of its ids are null.
     Repeated rows are all returned.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    described = written(_described(docs), "shingle-classes")
-    groups = components(_links(docs, described, percent))
-    rows = described.select("doc_id", "n_shingles", "class").join(groups, F.col("class") == F.col("node"), "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "class").alias("group"))
+    rows = _grouped(docs, percent, id_col, text_col)
     first = rows.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     rows = rows.join(first, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return rows.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group left; all columns stay.
+    """``docs`` with one row of each group left; all columns stay.
 
-    An id is kept if any of its rows is, and of rows with equal ids one stays.
-    Documents without words, and those with a null id, stay.
+    It is the row with the smallest id, and of equal ids the one with the
+    smallest text hash; null ids come last.  Rows without words stay, but of
+    rows with equal ids and texts only one does.
     """
-    found = near_duplicates(docs, percent, id_col, text_col).filter("doc_id is not null")
-    ids = found.groupBy(F.col("doc_id").alias("_id")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_n"))
-    ids = written(ids.filter("not _kept or _n > 1"), "dropped-or-repeated")
-    few = ids.count() <= BROADCAST_ROWS
-    marked = docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("_id"), "left").filter("_kept is null or _kept")
+    rows = _grouped(docs, percent, id_col, text_col).filter("doc_id is not null or group is not null")
+    rows = rows.groupBy("doc_id", "text_hash").agg(F.first("group").alias("group"), F.count(F.lit(1)).alias("_n"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = rows.filter("group is not null").groupBy("group").agg(F.min(place).alias("first"))
+    kept = F.col("first").isNull() | (F.col("first.text_hash") == F.col("text_hash")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+    rows = rows.join(first, "group", "left").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), kept.alias("_kept"), "_n")
+    rows = written(rows.filter("not _kept or _n > 1"), "dropped-or-repeated")
+    few = rows.count() <= BROADCAST_ROWS
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    marked = docs.join(F.broadcast(rows) if few else rows, same, "left").filter("_kept is null or _kept")
     once = marked.filter("_n is null or _n = 1").select(*docs.columns)
-    if ids.filter("_kept").isEmpty():
+    if rows.filter("_kept").isEmpty():
         return once
-    return once.unionByName(marked.filter("_n > 1").select(*docs.columns).dropDuplicates([id_col]))
+    return once.unionByName(marked.filter("_n > 1").dropDuplicates(["_id", "_hash"]).select(*docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,6 +199,13 @@ def test_dropping_near_duplicates_keeps_one_row(docs):
     assert len(ids) == len(set(ids))
 
 
+def test_different_texts_with_one_id_stay(spark):
+    # Made-up rows: an id with two texts, one of them twice, and a copy of it under another id and under none.
+    rows = [(1, "one two three four five six"), (1, "seven eight nine ten eleven twelve"), (1, "one two three four five six"), (2, "one two three four five six"), (None, "one two three four five six")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted(rows[:2])
+
+
 def test_suffix_arrays():
     rng = random.Random(4)
     for _ in range(500):
