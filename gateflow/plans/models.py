@@ -22,6 +22,7 @@ from gateflow import config as C
 from gateflow.functions.dates import parse_due_date
 from gateflow.functions.text import has_keyword, strip_text
 from gateflow.functions.workflow import all_ticked
+from gateflow.operators.positions import with_positions
 from gateflow.plans.items import active_items
 from gateflow.plans.mirror import latest_archive_rows
 from gateflow.sources.tables import read_table
@@ -152,16 +153,17 @@ def evaluate_rework_risk(items, archive, rework, checks, seed: int = 7) -> float
 
 
 def rework_risk_scores(items: DataFrame, archive: DataFrame, rework: DataFrame, checks: DataFrame) -> DataFrame:
-    """Active items not in rework now, with the probability of entering it."""
+    """Active items not in rework now, with the probability of entering it; ``rank`` 1 is the likeliest."""
     rows = rework_training_rows(items, archive, rework, checks)
     model = _rework_pipeline().fit(rows)
     candidates = rows.join(items.select("item_id"), "item_id", "left_semi").filter(
         ~F.col("status").eqNullSafe(F.lit(C.STATUS_REWORK))
     )
     p = vector_to_array("probability").getItem(1)
-    return model.transform(candidates).select(
+    scores = model.transform(candidates).select(
         "item_id", "ctr", "owner", "status", p.alias("p_rework"), _band(p).alias("risk_band")
     )
+    return with_positions(scores, [F.col("p_rework").desc(), F.col("item_id")], "rank")
 
 
 def rework_risk_model_job(spark: SparkSession, folder: str) -> DataFrame:

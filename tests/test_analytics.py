@@ -94,3 +94,11 @@ MORE = [
 def test_more_jobs_match_sql(spark, odd_dir, sf_mid, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
     assert_same(job(spark, sf_mid), duck(sf_mid), sql)
+
+
+def test_rework_risk_is_ranked(spark, sf_small):
+    from gateflow.plans.models import rework_risk_model_job
+
+    rows = rework_risk_model_job(spark, sf_small).collect()
+    ranked = sorted(rows, key=lambda r: (-r.p_rework, r.item_id))
+    assert rows and [r["rank"] for r in ranked] == list(range(1, len(rows) + 1))
