@@ -158,7 +158,10 @@ def _prefixes(texts: DataFrame) -> DataFrame:
 
 
 def _cut(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The words of each segment in ``places``, which has a row per text."""
+    """The words of each segment in ``places``, which has a row per text.
+
+    Copies of a text are counted before any is sent.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches):
@@ -170,12 +173,13 @@ def _cut(texts: DataFrame, places: DataFrame) -> DataFrame:
                     start.append(p["start"])
                     parts.append(b" ".join(words[p["start"] : p["start"] + p["windows"] + WINDOW - 1]))
                     at.append(i)
-            keys = [rows.column(c).take(pa.array(at, pa.int64())) for c in _TEXT]
-            columns = [pa.array(prefix, pa.int64()), *keys, pa.array(start, pa.int32()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["prefix", *_TEXT, "start", "segment"])
+            ids = [rows.column(c).take(pa.array(at, pa.int64())) for c in (*_TEXT, "n")]
+            columns = [pa.array(prefix, pa.int64()), *ids, pa.array(start, pa.int32()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["prefix", *_TEXT, "n", "start", "segment"])
 
-    joined = texts.join(places, _TEXT).select(*_TEXT, "text", "places")
-    return joined.mapInArrow(cut, "prefix long, text_high long, text_low long, start int, segment binary")
+    different = texts.groupBy(*_TEXT).agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("n"))
+    joined = different.join(places, _TEXT).select(*_TEXT, "n", "text", "places")
+    return joined.mapInArrow(cut, "prefix long, text_high long, text_low long, n long, start int, segment binary")
 
 
 def _from_trees(different: DataFrame) -> DataFrame:
@@ -239,16 +243,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     place = F.struct("prefix", "start", "windows")
     places = _prefixes(texts).join(_narrow(shared, BROADCAST_ROWS), "prefix").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
     places = _saved(places, "shared-places")
-    size = places.agg(F.sum(F.size("places") * 20 + 80)).first()[0] or 0
-    found = _saved(_cut(texts, F.broadcast(places) if size <= BROADCAST_BYTES else places), "shared-segments")
+    found = _saved(_cut(texts, places), "shared-segments")
 
-    different = _saved(found.groupBy("prefix", "segment").agg(F.count(F.lit(1)).alias("n")), "different-segments")
+    different = _saved(found.groupBy("prefix", "segment").agg(F.sum("n").alias("n")), "different-segments")
     large = different.groupBy("prefix").agg(F.sum(F.length("segment")).alias("size")).filter(F.col("size") > BLOCK).select("prefix")
     large = F.broadcast(_saved(large, "large-prefixes"))  # at most a row for each BLOCK bytes of segments
     runs = _from_trees(different.join(large, "prefix", "left_anti")).unionByName(_from_whole_windows(different.join(large, "prefix")))
 
     key = F.xxhash64("segment").alias("key"), F.xxhash64(F.lit(1), "segment").alias("other_key")
-    hits = found.select(*_TEXT, "start", *key).distinct().join(runs.select(*key, "runs"), ["key", "other_key"])
+    hits = found.select(*_TEXT, "start", *key).join(runs.select(*key, "runs"), ["key", "other_key"])
     hits = hits.select(*_TEXT, "start", F.explode("runs").alias("run"))
     span = F.struct((F.col("start") + F.col("run.begin")).alias("begin"), (F.col("start") + F.col("run.end")).alias("end"))
     return _saved(hits.groupBy(*_TEXT).agg(F.collect_set(span).alias("spans")), "repeated-spans")
