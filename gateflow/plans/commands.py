@@ -77,7 +77,7 @@ def command_context(
     )
 
 
-def _first_failed_check() -> Column:
+def first_failed_check() -> Column:
     """The first check a command fails, or null when it passes them all."""
     a, role, st = F.col("action"), F.col("role"), F.col("cur_status")
 
@@ -135,7 +135,7 @@ def decide_commands(
     matched back on the unique command id, so an item with a great many
     commands never lands whole in one task.
     """
-    ctx = command_context(commands, order_items, finished_items, gates).withColumn("_fail", _first_failed_check())
+    ctx = command_context(commands, order_items, finished_items, gates).withColumn("_fail", first_failed_check())
     winners = (
         ctx.filter(F.col("_fail").isNull())
         .groupBy("item_id")
