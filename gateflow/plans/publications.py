@@ -30,8 +30,8 @@ def publish_commands(spark: SparkSession, root: str, commands: DataFrame) -> int
     sheets = {name: read_published(spark, root, name) for name in STATE}
     known = known_items(**sheets)
     applied = applied_commands(commands, known, C.gates_df(spark)).checkpoint()
-    results = item_results(applied, known)
-    logs = appended_rows(log_rows(applied, known))
+    results = item_results(applied, known).checkpoint()
+    logs = appended_rows(log_rows(applied, known).checkpoint())
     logs = {name: append_after(read_published(spark, root, name), rows, ["submitted_at", "command_id"]) for name, rows in logs.items()}
     return publish(spark, root, sheets_after(results, **sheets), logs)
 

@@ -53,33 +53,40 @@ def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     )
 
 
-def scan_export_csv(spark: SparkSession, paths: str | list[str], most_columns: int = 64) -> DataFrame:
+def _most_columns(spark: SparkSession, paths: str | list[str]) -> int:
+    """Cells in the longest header line of some files, or more where a name holds a comma."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_at"))
+    lines = lines.filter("_at = 0").withColumn("_line", F.monotonically_increasing_id())
+    headers = lines.groupBy("_path").agg(F.min_by("value", "_line").alias("header"))
+    return headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
+def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read production-system CSV exports (header row, all text).
 
     Columns are found by their header in each file, in any order and among
-    any others; a file may also carry the names of the export table.  A
-    missing column is null.  Returns the export columns plus ``file_name``
-    (base name of the file) and ``line_no``, the 1-based data line within its
-    file.  Each file is one split (``multiLine`` files are not divided), so a
-    window per file numbers its lines and hands them its header.
+    any number of others; a file may also carry the names of the export table.  A
+    missing column is null, and so is an empty cell; all other text comes back as
+    it is.  Returns the export columns plus ``file_name`` (base name of the
+    file) and ``line_no``, the 1-based data line within its file.  A cell with
+    line breaks counts as one line, so a file is read by one task.
     """
-    cells = [f"_c{i}" for i in range(most_columns)]
+    cells = [f"_c{i}" for i in range(_most_columns(spark, paths))]
     raw = (
-        spark.read.option("multiLine", True)
+        spark.read.options(**CSV_TEXT | {"header": False})
         .option("encoding", "UTF-8")
-        .option("escape", '"')
+        .option("maxColumns", len(cells) + 1)
         .schema(", ".join(f"{c} string" for c in cells))
         .csv(paths)
         .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_pos"))
     )
     lines = Window.partitionBy("_path").orderBy("_pos")
     numbered = raw.withColumn("_header", F.first("_cells").over(lines)).withColumn("line_no", F.row_number().over(lines).cast("long") - 1)
-    header = F.transform("_header", lambda name: F.regexp_replace(F.trim(name), "^\ufeff", ""))
+    header = F.transform("_header", lambda name: F.trim(F.regexp_replace(name, "^\ufeff", "")))
 
     def column(name: str) -> Column:
         place = F.greatest(F.array_position(header, EXPORT_HEADERS[name]), F.array_position(header, name))
-        return F.try_element_at("_cells", F.nullif(place.cast("int"), F.lit(0))).alias(name)
+        return F.nullif(F.try_element_at("_cells", F.nullif(place.cast("int"), F.lit(0))), F.lit("")).alias(name)
 
-    return numbered.filter("line_no > 0").select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"), "line_no", *map(column, EXPORT_TEXT_FIELDS)
-    )
+    file_name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]+)$", 1), r"\+", "%2B"))
+    return numbered.filter("line_no > 0").select(file_name.alias("file_name"), "line_no", *map(column, EXPORT_TEXT_FIELDS))

@@ -1,138 +1,109 @@
-"""Apply submitted commands continuously as they arrive.
-
-Each micro-batch validates the commands that arrived against the state the
-previous batch left and applies the accepted ones (items, archive, logs and
-mirrors).  Commands deferred behind another one of their item are tried again
-on the new state, round after round, until none is left.  Every output is
-written under ``state/batch_id={N}``.  Batch N reads only batch N-1's
-folder (or the base tables for the first batch), so a replayed batch
-recomputes the same folder from the same inputs and the run resumes exactly
-where it stopped.
-
-The log tables only need their largest position to number new rows, so the
-state carries a small ``positions`` table instead of the whole logs.  It also
-counts the rounds.
+"""Apply submitted commands continuously, in the order of submission, whenever they arrive.
+
+Arriving commands are kept in a log.  A batch replays, from the given tables,
+all commands of the items that it names and of no others, so a command that
+arrives after later ones still takes its place, and one that had to wait for an
+earlier one of its item is settled then.  The batch writes how these items end
+and what their commands add to the logs, to folders named by its number: a
+batch that is run again after a failure replaces them, and a newer one's rows
+for an item replace all older ones.  A command that is sent twice counts once.
+
+``current_tables`` puts the tables together from the given ones and the newest
+rows of each item.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gateflow import config as C
-from gateflow.plans.commands import apply_batch
-from gateflow.plans.replay import final_item_states
-from gateflow.schemas import FINISHED_ITEMS, MIRROR_ITEMS, ORDER_ITEMS, USER_ACTIONS
+from gateflow.functions.text import strip_text
+from gateflow.operators.positions import append_after
+from gateflow.operators.relational import upsert_by_key
+from gateflow.plans.mirror import mirror_projection, set_archived_flag
+from gateflow.plans.ordered_replay import ARCHIVED, applied_commands, appended_rows, final_states, item_results, known_items, log_rows, sheets_after
+from gateflow.schemas import USER_ACTIONS
 from gateflow.session import checkpoint_dir
+from gateflow.sources.published import publish
 from gateflow.sources.tables import read_table
 from gateflow.streaming.common import batch_path, file_stream, new_run_dir, read_batches, run_available
 
-LOGS = ("gate_checks", "change_log", "rework_entries")
-ROUNDS = "rounds"
 
-
-def _positions(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max("row_seq"), F.lit(0)).cast("long").alias("row_seq")).withColumn(
-        "log", F.lit(name)
-    )
-
-
-def seed_state(spark: SparkSession, folder: str, run_dir: str) -> None:
-    """Copy the starting state (snapshots and log positions) into the run folder."""
-    base = f"{run_dir}/base"
-    read_table(spark, folder, "order_items").write.mode("overwrite").parquet(f"{base}/order_items")
-    read_table(spark, folder, "finished_items", optional=True).write.mode("overwrite").parquet(
-        f"{base}/finished_items"
-    )
-    read_table(spark, folder, "mirror_items").write.mode("overwrite").parquet(f"{base}/mirror_items")
-    pos = spark.createDataFrame([(0, ROUNDS)], "row_seq long, log string")
-    for name in LOGS:
-        p = _positions(read_table(spark, folder, name), name)
-        pos = pos.unionByName(p)
-    pos.write.mode("overwrite").parquet(f"{base}/positions")
-
-
-def _state_dir(run_dir: str, batch_id: int) -> str:
-    return f"{run_dir}/base" if batch_id < 0 else batch_path(f"{run_dir}/state", batch_id)
+def _of_items(table: DataFrame, ids: DataFrame) -> DataFrame:
+    return table.join(ids, strip_text(table["item_id"]) == ids["_id"], "left_semi")
 
 
 def start_command_processing(
     spark: SparkSession,
     source_dir: str,
+    order_items: DataFrame,
+    finished_items: DataFrame,
     run_dir: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream; ``seed_state`` must have filled ``{run_dir}/base``."""
+    """Start or go on with the stream; the given tables must stay as they are for all of a run."""
     commands = file_stream(spark, source_dir, USER_ACTIONS, glob, max_files_per_trigger)
     gates = C.gates_df(spark)
     checkpoint_dir(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = _state_dir(run_dir, batch_id - 1)
-        items = spark.read.schema(ORDER_ITEMS).parquet(f"{prev}/order_items")
-        archive = spark.read.schema(FINISHED_ITEMS).parquet(f"{prev}/finished_items")
-        mirror = spark.read.schema(MIRROR_ITEMS).parquet(f"{prev}/mirror_items")
-        pos = spark.read.parquet(f"{prev}/positions")
-        cmds = batch.select(*USER_ACTIONS.fieldNames()).checkpoint(eager=True)
-        out = _state_dir(run_dir, batch_id)
-        mode = "overwrite"  # the first round replaces what an interrupted run of this batch left
-        while mode == "overwrite" or not cmds.isEmpty():
-            logs = {name: pos.filter(F.col("log") == name).select("row_seq") for name in LOGS}
-            r = apply_batch(cmds, items, archive, mirror, gates, *logs.values())
-            n_round = pos.filter(F.col("log") == ROUNDS).withColumn("row_seq", F.col("row_seq") + 1)
-            appended = {"gate_checks": r.checklist_rows, "change_log": r.audit_rows, "rework_entries": r.rework_rows}
-            for name, rows in (appended | {"mirror_checklists": r.mirror_checklists}).items():
-                rows.write.mode(mode).parquet(f"{out}/append/{name}")
-            r.verdicts.crossJoin(n_round.select(F.col("row_seq").cast("int").alias("round"))).write.mode(mode).parquet(
-                f"{out}/verdicts"
-            )
-            new_pos = n_round
-            for name, rows in appended.items():
-                new_pos = new_pos.unionByName(_positions(logs[name].unionByName(rows.select("row_seq")), name))
-            pos = new_pos.checkpoint(eager=True)
-            items, archive, mirror = (df.checkpoint(eager=True) for df in (r.items, r.archive, r.mirror_items))
-            deferred = r.verdicts.filter(F.col("verdict") == "deferred").select("command_id")
-            cmds = cmds.join(deferred, "command_id", "left_semi").checkpoint(eager=True)
-            mode = "append"
-        items.write.mode("overwrite").parquet(f"{out}/order_items")
-        archive.write.mode("overwrite").parquet(f"{out}/finished_items")
-        mirror.write.mode("overwrite").parquet(f"{out}/mirror_items")
-        pos.write.mode("overwrite").parquet(f"{out}/positions")
-        spark.createDataFrame([(batch_id,)], "done_batch long").write.mode("overwrite").parquet(
-            batch_path(f"{run_dir}/progress", batch_id)
-        )
+        log = f"{run_dir}/commands"
+        batch.select(*USER_ACTIONS.fieldNames()).write.mode("overwrite").parquet(batch_path(log, batch_id))
+        new = spark.read.schema(USER_ACTIONS).parquet(batch_path(log, batch_id))
+        ids = new.filter("item_id is not null").select(strip_text("item_id").alias("_id")).distinct().checkpoint()
+        so_far = read_batches(spark, log, USER_ACTIONS).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        known = known_items(_of_items(order_items, ids), _of_items(finished_items, ids)).checkpoint()
+        applied = applied_commands(_of_items(so_far, ids).dropDuplicates(["command_id"]), known, gates).checkpoint()
+        item_results(applied, known).write.mode("overwrite").parquet(batch_path(f"{run_dir}/items", batch_id))
+        log_rows(applied, known).write.mode("overwrite").parquet(batch_path(f"{run_dir}/applied", batch_id))
 
     w = commands.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def last_state(spark: SparkSession, run_dir: str) -> str:
-    """Folder of the latest processed batch's state (the base when none ran)."""
-    progress = read_batches(spark, f"{run_dir}/progress")
-    if progress is None:
-        return _state_dir(run_dir, -1)
-    top = progress.agg(F.max("batch_id")).collect()[0][0]
-    return _state_dir(run_dir, int(top))
-
-
-def processing_result(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Final item states after the processed batches, with how many commands touched each."""
-    top = last_state(spark, run_dir)
-    items = spark.read.schema(ORDER_ITEMS).parquet(f"{top}/order_items")
-    archive = spark.read.schema(FINISHED_ITEMS).parquet(f"{top}/finished_items")
-    if top.endswith("/base"):
-        applied = spark.createDataFrame([], "command_id long, item_id string, action string, round int")
-    else:
-        v = spark.read.parquet(f"{run_dir}/state/batch_id=*/verdicts")
-        applied = v.filter(F.col("verdict") == "accepted").select("command_id", "item_id", "action", "round")
-    return final_item_states(items, archive, applied)
+def current_results(spark: SparkSession, run_dir: str, order_items: DataFrame, finished_items: DataFrame) -> DataFrame:
+    """How every known item ends: the newest row of items that commands named, the given state of others."""
+    none = spark.createDataFrame([], USER_ACTIONS)
+    known = known_items(order_items, finished_items)
+    given = item_results(applied_commands(none, known, C.gates_df(spark)), known)
+    written = read_batches(spark, f"{run_dir}/items", StructType(given.schema.fields))
+    if written is None:
+        return given
+    row = F.struct(*given.columns)
+    newest = written.groupBy("item_id").agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+    return given.join(newest, "item_id", "left_anti").unionByName(newest)
+
+
+def current_tables(
+    spark: SparkSession, run_dir: str, order_items: DataFrame, finished_items: DataFrame, mirror_items: DataFrame, logs: dict[str, DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Items, archive and item mirror as they are now, and the rows added to each of ``logs``."""
+    results = current_results(spark, run_dir, order_items, finished_items).checkpoint()
+    tables = sheets_after(results, order_items, finished_items)
+    touched = results.filter("n_applied > 0")
+    archived = F.lower("state") == ARCHIVED
+    mirror = upsert_by_key(mirror_items, mirror_projection(touched.filter(~archived)), "id_item")
+    tables["mirror_items"] = set_archived_flag(mirror, touched.filter(archived).select("item_id"))
+
+    applied = read_batches(spark, f"{run_dir}/applied")
+    if applied is None:
+        return tables, {name: log.limit(0) for name, log in logs.items()}
+    newest = read_batches(spark, f"{run_dir}/items").groupBy("item_id").agg(F.max("batch_id").alias("batch_id"))
+    rows = appended_rows(applied.join(newest, ["item_id", "batch_id"]).drop("batch_id"))
+    return tables, {name: append_after(log, rows[name], ["submitted_at", "command_id"]) for name, log in logs.items()}
 
 
 def stream_command_processing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Processes all submitted commands, publishes the tables that they leave, and reports every known item."""
     run = new_run_dir(spark, "command-processing")
-    seed_state(spark, folder, run)
-    run_available(start_command_processing(spark, folder, run, glob="user_actions.parquet"))
-    return processing_result(spark, run)
+    sheets = read_table(spark, folder, "order_items"), read_table(spark, folder, "finished_items", optional=True)
+    run_available(start_command_processing(spark, folder, *sheets, run, glob="user_actions.parquet"))
+    logs = {name: read_table(spark, folder, name, optional=True) for name in ("change_log", "gate_checks", "rework_entries")}
+    tables, added = current_tables(spark, run, *sheets, read_table(spark, folder, "mirror_items"), logs)
+    publish(spark, f"{run}/published", tables, added)
+    return final_states(current_results(spark, run, *sheets))

@@ -7,12 +7,17 @@ restarts from the same checkpoint.
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from test_ordered_replay import plain_replay, states_of
+from test_ordered_replay import tables as replay_tables
 
 from gateflow.plans import ingest as G
 from gateflow.plans import items as I
 from gateflow.plans import mirror as M
+from gateflow.plans.ordered_replay import final_states
 from gateflow.sources.tables import read_table
 from gateflow.streaming import audit_mirror, command_processing, monitor_refresh, signoff_counts
 from gateflow.streaming.common import run_available
@@ -104,30 +109,30 @@ def test_monitor_refresh_equals_batch_import(spark, odd_dir):
     _same(got, want)
 
 
-def test_command_processing_resumes(spark, odd_dir):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    run = tempfile.mkdtemp(prefix="stream-run-")
-    pieces = _split(f"{odd_dir}/user_actions.parquet", 2, "command_id")
-    command_processing.seed_state(spark, odd_dir, run)
-    _write(src, 0, pieces[0])
-    run_available(command_processing.start_command_processing(spark, src, run, max_files_per_trigger=1))
-    _write(src, 1, pieces[1])
-    run_available(command_processing.start_command_processing(spark, src, run, max_files_per_trigger=1))
-    states = command_processing.processing_result(spark, run)
-    assert states.count() == states.select("item_id").distinct().count()
-    v = spark.read.parquet(f"{run}/state/batch_id=*/verdicts")
-    accepted = v.filter("verdict = 'accepted'")
-    assert accepted.count() == accepted.select("command_id").distinct().count()
-    # Each command is decided once per batch it is part of; nothing is lost.
-    seen = v.select("command_id").distinct().count()
-    assert seen == read_table(spark, odd_dir, "user_actions").count()
-
-
-def test_command_processing_settles_deferred_commands(spark, odd_dir):
-    from gateflow.plans.replay import command_replay_fixpoint_job
-
-    got = command_processing.stream_command_processing_job(spark, odd_dir)
-    _same(got, command_replay_fixpoint_job(spark, odd_dir))
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_commands_in_any_order_of_arrival(spark, odd_dir, newest_first):
+    src, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    names = ("order_items", "finished_items", "mirror_items", "change_log", "gate_checks", "rework_entries")
+    given = {name: read_table(spark, odd_dir, name) for name in names}
+    sheets = given["order_items"], given["finished_items"]
+    pieces = _split(f"{odd_dir}/user_actions.parquet", 3, "submitted_at")[:: -1 if newest_first else 1]
+    for i, piece in enumerate([*pieces, pieces[0]]):  # the last file comes twice
+        _write(src, i, piece)
+        run_available(command_processing.start_command_processing(spark, src, *sheets, run, max_files_per_trigger=1))
+    states, audit = plain_replay(*[[r.asDict() for r in t.collect()] for t in replay_tables(spark, odd_dir)])
+    assert states_of(final_states(command_processing.current_results(spark, run, *sheets))) == states
+
+    logs = {name: given[name] for name in names[3:]}
+    tables, added = command_processing.current_tables(spark, run, *sheets, given["mirror_items"], logs)
+    columns = "logged_at", "product", "actor", "owner", "change", "schedule_impact", "cost_impact", "ctr"
+    assert Counter(tuple(r) for r in added["change_log"].select(*columns).collect()) == Counter(audit)
+    where = {k: v[0] for k, v in states.items()}
+    active = {r.item_id for r in tables["order_items"].filter("item_id is not null").collect()}
+    assert active == {k for k, place in where.items() if place == "active"}
+    mirrored = {r.id_item: r.status_atual for r in tables["mirror_items"].collect()}
+    for key, (place, status, _, _, n, _) in states.items():
+        if n and (place == "active" or key in mirrored):
+            assert mirrored[key] == (status if place == "active" else "ARQUIVADO")
 
 
 def test_monitor_refresh_matches_sql(spark, odd_dir):
