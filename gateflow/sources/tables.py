@@ -6,12 +6,19 @@ declared schema, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gateflow.schemas import EXPORT_HEADERS, EXPORT_TEXT_FIELDS, TABLES
+from gateflow.schemas import EXPORT_HEADERS, EXPORT_ROWS, EXPORT_TEXT_FIELDS, TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -53,12 +60,14 @@ def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     )
 
 
-def _most_columns(spark: SparkSession, paths: str | list[str]) -> int:
-    """Cells in the longest header line of some files, or more where a name holds a comma."""
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_at"))
-    lines = lines.filter("_at = 0").withColumn("_line", F.monotonically_increasing_id())
-    headers = lines.groupBy("_path").agg(F.min_by("value", "_line").alias("header"))
-    return headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+def export_lines(name: str, content: bytes) -> Iterator[tuple]:
+    """File name, line number and export columns of each data line of a CSV file with a header."""
+    csv.field_size_limit(2**31 - 1)
+    lines = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace"), newline=""))
+    header = [cell.strip() for cell in next(lines, [])]
+    places = [next((header.index(h) for h in (EXPORT_HEADERS[c], c) if h in header), None) for c in EXPORT_TEXT_FIELDS]
+    for number, cells in enumerate(filter(None, lines), 1):
+        yield name, number, *[cells[i] or None if i is not None and i < len(cells) else None for i in places]
 
 
 def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -69,24 +78,17 @@ def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     missing column is null, and so is an empty cell; all other text comes back as
     it is.  Returns the export columns plus ``file_name`` (base name of the
     file) and ``line_no``, the 1-based data line within its file.  A cell with
-    line breaks counts as one line, so a file is read by one task.
+    line breaks counts as one line.  Each file is parsed whole by one task, so it
+    has to fit there, and can have 2 GB at most.
     """
-    cells = [f"_c{i}" for i in range(_most_columns(spark, paths))]
-    raw = (
-        spark.read.options(**CSV_TEXT | {"header": False})
-        .option("encoding", "UTF-8")
-        .option("maxColumns", len(cells) + 1)
-        .schema(", ".join(f"{c} string" for c in cells))
-        .csv(paths)
-        .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_pos"))
-    )
-    lines = Window.partitionBy("_path").orderBy("_pos")
-    numbered = raw.withColumn("_header", F.first("_cells").over(lines)).withColumn("line_no", F.row_number().over(lines).cast("long") - 1)
-    header = F.transform("_header", lambda name: F.trim(F.regexp_replace(name, "^\ufeff", "")))
 
-    def column(name: str) -> Column:
-        place = F.greatest(F.array_position(header, EXPORT_HEADERS[name]), F.array_position(header, name))
-        return F.nullif(F.try_element_at("_cells", F.nullif(place.cast("int"), F.lit(0))), F.lit("")).alias(name)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                lines = export_lines(unquote(path.as_py().rsplit("/", 1)[-1]), content.as_py())
+                while some := list(islice(lines, 10_000)):
+                    columns = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if f.name == "line_no" else pa.string()) for c, f in zip(columns, EXPORT_ROWS, strict=True)], EXPORT_ROWS.fieldNames())
 
-    file_name = F.url_decode(F.regexp_replace(F.regexp_extract("_path", r"([^/]+)$", 1), r"\+", "%2B"))
-    return numbered.filter("line_no > 0").select(file_name.alias("file_name"), "line_no", *map(column, EXPORT_TEXT_FIELDS))
+    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), "content")
+    return files.mapInArrow(parse, EXPORT_ROWS)

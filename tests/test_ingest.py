@@ -110,3 +110,27 @@ def test_exports_are_read_by_header_in_any_order(spark, tmp_path):
         ("b.csv", 1, "CC-2", "7", None, "Banco", None),
         ("b.csv", 2, "CC-2", "8", None, "Mesa", None),
     ]
+
+
+def test_exports_with_many_columns_come_back_exactly(spark, tmp_path):
+    import csv
+    import random
+
+    from gateflow.schemas import EXPORT_HEADERS, EXPORT_TEXT_FIELDS
+    from gateflow.sources.tables import scan_export_csv
+
+    # Made-up cells that a careless reader would change.
+    odd = ["007", "12.0", " x ", "a,b", 'say ""', '"', "\\", "\\\"", "a\nb", "a\r\nb", "\n", "\t", "\u00a0é🙂", "#x", "null", "NaN", "-", "'", "", None]
+    rng, want = random.Random(2), {}
+    for i in range(4):
+        columns = [f"extra {n}" for n in range(30 * i)] + [*EXPORT_HEADERS.values()]
+        rng.shuffle(columns)
+        with open(tmp_path / f"export {i}+1%.csv", "w", newline="", encoding="utf-8-sig" if i % 2 else "utf-8") as f:
+            out = csv.DictWriter(f, columns)
+            out.writeheader()
+            for n in range(1, 30):
+                row = {c: rng.choice(odd) for c in columns}
+                out.writerow(row)
+                want[f"export {i}+1%.csv", n] = tuple(row[EXPORT_HEADERS[c]] or None for c in EXPORT_TEXT_FIELDS)
+    got = {(r.file_name, r.line_no): tuple(r[c] for c in EXPORT_TEXT_FIELDS) for r in scan_export_csv(spark, str(tmp_path)).collect()}
+    assert got == want
