@@ -70,6 +70,20 @@ def export_lines(name: str, content: bytes) -> Iterator[tuple]:
         yield name, number, *[cells[i] or None if i is not None and i < len(cells) else None for i in places]
 
 
+def parse_exports(files: DataFrame) -> DataFrame:
+    """Lines of CSV exports, read as ``path`` and ``content``; see ``scan_export_csv``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                lines = export_lines(unquote(path.as_py().rsplit("/", 1)[-1]), content.as_py())
+                while some := list(islice(lines, 10_000)):
+                    columns = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if f.name == "line_no" else pa.string()) for c, f in zip(columns, EXPORT_ROWS, strict=True)], EXPORT_ROWS.fieldNames())
+
+    return files.select(F.col("_metadata.file_path").alias("path"), "content").mapInArrow(parse, EXPORT_ROWS)
+
+
 def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read production-system CSV exports (header row, all text).
 
@@ -81,14 +95,4 @@ def scan_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     line breaks counts as one line.  Each file is parsed whole by one task, so it
     has to fit there, and can have 2 GB at most.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                lines = export_lines(unquote(path.as_py().rsplit("/", 1)[-1]), content.as_py())
-                while some := list(islice(lines, 10_000)):
-                    columns = zip(*some, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if f.name == "line_no" else pa.string()) for c, f in zip(columns, EXPORT_ROWS, strict=True)], EXPORT_ROWS.fieldNames())
-
-    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), "content")
-    return files.mapInArrow(parse, EXPORT_ROWS)
+    return parse_exports(spark.read.format("binaryFile").load(paths))

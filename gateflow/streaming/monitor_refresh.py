@@ -1,15 +1,14 @@
-"""Keep the contract monitor current as export files arrive.
-
-Each micro-batch of export lines is imported against the items known so
-far (the base sheet plus every earlier batch's additions) and the new items
-are written under the batch's own folder.  Imports only add ids that were
-not active, so the monitor is maintained incrementally: a per-contract
-state (item count, earliest due date, first owner and its position) is
-combined with the new items' per-contract summary, and the monitor is
-derived from it.  A batch costs work in proportion to its new rows and the
-number of contracts, not to all items.  A replayed batch rewrites its own
-folders from the same inputs; a file that arrives again adds nothing, since
-its ids are already active.
+"""Keep the contract monitor current as export files arrive, in any order.
+
+An export line adds an item if it is the first of its id (by file name, then
+line number) and the id isn't active.  A file may arrive after later ones, so
+each batch keeps, for the ids that it names, the first line so far.  Contracts
+that got a new or an earlier line are summed up again from these lines; the
+others keep their row.  What the given items add to a contract is computed once.
+
+All of a batch's tables lie in folders named by its number, made from those of
+earlier batches: one that is run again writes the same, and a file that arrives
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -18,68 +17,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow import config as C
-from gateflow.operators.positions import append_after
-from gateflow.plans.ingest import import_rows
 from gateflow.functions.dates import parse_due_date
 from gateflow.functions.workflow import days_left, deadline_class
+from gateflow.plans.ingest import first_lines
 from gateflow.plans.items import active_items
-from gateflow.schemas import EXPORT_ROWS, ITEM_COLUMNS, ORDER_ITEMS
-from gateflow.sources.tables import read_table
+from gateflow.schemas import EXPORT_ROWS
+from gateflow.session import checkpoint_dir
+from gateflow.sources.tables import parse_exports, read_table
 from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, read_batches, run_available
 
+_PLACE = ["file_name", "line_no"]
 
-def items_before(spark: SparkSession, base_items: DataFrame, run_dir: str, batch_id: int) -> DataFrame:
-    """The base sheet plus items added by batches before ``batch_id``."""
-    added = read_batches(spark, f"{run_dir}/added", ORDER_ITEMS)
-    if added is None:
-        return base_items
-    return base_items.unionByName(added.filter(F.col("batch_id") < batch_id).select(*ITEM_COLUMNS))
-
-
-def contract_state(items: DataFrame) -> DataFrame:
-    """Per non-null contract: item count, earliest due date, first non-null owner and its position."""
-    owner_seq = F.when(F.col("owner").isNotNull(), F.col("row_seq"))
-    return (
-        items.filter(F.col("ctr").isNotNull())
-        .groupBy("ctr")
-        .agg(
-            F.count(F.lit(1)).alias("n_items"),
-            F.min(parse_due_date("due_raw")).alias("due_date"),
-            F.min_by("owner", owner_seq).alias("owner"),
-            F.min(owner_seq).alias("owner_seq"),
-        )
-    )
+
+def contract_state(items: DataFrame, due_date: str | None, order: list[str]) -> DataFrame:
+    """Per non-null contract: item count, earliest due date, and the first item's owner that isn't null, as a struct."""
+    due = parse_due_date("due_raw") if due_date is None else F.col(due_date)
+    owned = F.when(F.col("owner").isNotNull(), F.struct(*order))
+    grouped = items.filter("ctr is not null").groupBy("ctr")
+    return grouped.agg(F.count(F.lit(1)).alias("n_items"), F.min(due).alias("due_date"), F.min_by("owner", owned).alias("owner"))
 
 
-def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Contract states of two disjoint item sets, combined into the state of their union."""
-    x, y = a.alias("x"), b.alias("y")
-    j = x.join(y, F.col("x.ctr") == F.col("y.ctr"), "full_outer")
-    first_is_x = F.col("y.owner_seq").isNull() | (F.col("x.owner_seq") < F.col("y.owner_seq"))
-    return j.select(
-        F.coalesce("x.ctr", "y.ctr").alias("ctr"),
-        (F.coalesce("x.n_items", F.lit(0)) + F.coalesce("y.n_items", F.lit(0))).alias("n_items"),
-        F.least("x.due_date", "y.due_date").alias("due_date"),
-        F.when(first_is_x & F.col("x.owner_seq").isNotNull(), F.col("x.owner")).otherwise(F.col("y.owner")).alias(
-            "owner"
-        ),
-        F.least("x.owner_seq", "y.owner_seq").alias("owner_seq"),
+def combined(given: DataFrame, added: DataFrame) -> DataFrame:
+    """Contract states of the given and the added items together; given items come first."""
+    a, b = given.alias("a"), added.alias("b")
+    return a.join(b, F.col("a.ctr") == F.col("b.ctr"), "full_outer").select(
+        F.coalesce("a.ctr", "b.ctr").alias("ctr"),
+        (F.coalesce("a.n_items", F.lit(0)) + F.coalesce("b.n_items", F.lit(0))).alias("n_items"),
+        F.least("a.due_date", "b.due_date").alias("due_date"),
+        F.coalesce("a.owner", "b.owner").alias("owner"),
     )
 
 
-def monitor_from_state(state: DataFrame, as_of: str) -> DataFrame:
-    """The contract monitor's columns from a contract state."""
-    d = days_left("due_date", as_of)
-    return state.select(
-        "ctr", "n_items", "due_date", "owner", d.alias("days_left"), deadline_class(d).alias("deadline_class")
-    )
+def _with_first_lines(lines: DataFrame) -> DataFrame:
+    """Of several first lines of an id, from different batches, the first."""
+    row = F.struct(*_PLACE, *[c for c in lines.columns if c not in (*_PLACE, "item_id")])
+    return lines.groupBy("item_id").agg(F.min(row).alias("row")).select("item_id", "row.*")
 
 
 def start_monitor_refresh(
     spark: SparkSession,
     source_dir: str,
     base_items: DataFrame,
-    finished_items: DataFrame,
     run_dir: str,
     as_of: str = C.DEFAULT_AS_OF,
     glob: str | None = None,
@@ -89,52 +67,38 @@ def start_monitor_refresh(
 ):
     """Start the stream over export files (parquet rows, or CSV with ``fmt='csv'``)."""
     if fmt == "csv":
-        from gateflow.schemas import EXPORT_TEXT_FIELDS
-        from pyspark.sql import types as T
-
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_TEXT_FIELDS])
-        lines = file_stream(spark, source_dir, schema, glob, max_files_per_trigger, fmt="csv")
-        lines = lines.withColumn("_path", F.col("_metadata.file_path"))
+        options = {"pathGlobFilter": glob, "maxFilesPerTrigger": max_files_per_trigger}
+        files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+        lines = parse_exports(files.options(**{k: v for k, v in options.items() if v}).load(source_dir))
     else:
         lines = file_stream(spark, source_dir, EXPORT_ROWS, glob, max_files_per_trigger)
+    checkpoint_dir(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if fmt == "csv":
-            from pyspark.sql import Window
-
-            w = Window.partitionBy("_path").orderBy(F.monotonically_increasing_id())
-            batch = batch.select(
-                F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
-                F.row_number().over(w).cast("long").alias("line_no"),
-                *[c for c in batch.columns if c != "_path"],
-            )
-        current = items_before(spark, base_items, run_dir, batch_id)
-        new = import_rows(batch, current, finished_items).select(
-            "file_name",
-            "line_no",
-            "item_id",
-            "ctr",
-            "site",
-            "item_label",
-            "product",
-            "owner",
-            "status",
-            F.date_format("due_date", "yyyy-MM-dd").alias("due_raw"),
-            "quantity",
-            "unit",
-        )
-        added = append_after(current, new, ["file_name", "line_no"]).select(*ITEM_COLUMNS)
-        added_path = batch_path(f"{run_dir}/added", batch_id)
-        added.write.mode("overwrite").parquet(added_path)
+        def path(name: str, number: int = batch_id) -> str:
+            return batch_path(f"{run_dir}/{name}", number)
+
+        active = active_items(base_items)
         if batch_id == 0:
-            before = contract_state(active_items(base_items))
-        else:
-            before = spark.read.parquet(batch_path(f"{run_dir}/state", batch_id - 1))
-        after = combine_states(before, contract_state(spark.read.schema(ORDER_ITEMS).parquet(added_path)))
-        state_path = batch_path(f"{run_dir}/state", batch_id)
-        after.write.mode("overwrite").parquet(state_path)
-        monitor = monitor_from_state(spark.read.parquet(state_path), as_of)
-        monitor.write.mode("overwrite").parquet(batch_path(f"{run_dir}/monitor", batch_id))
+            contract_state(active, None, ["row_seq"]).write.mode("overwrite").parquet(f"{run_dir}/given")
+        new = first_lines(batch).join(active.select("item_id"), "item_id", "left_anti").checkpoint()
+        new.write.mode("overwrite").parquet(path("lines"))
+        lines = read_batches(spark, f"{run_dir}/lines", new.schema).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+
+        # An earlier line of an id may name another contract than the one before it did.
+        contracts = lines.join(new.select("item_id"), "item_id", "left_semi").select("ctr").distinct().checkpoint()
+        ids = lines.join(contracts, "ctr", "left_semi").select("item_id").distinct()
+        first = _with_first_lines(lines.join(ids, "item_id", "left_semi")).join(contracts, "ctr", "left_semi")
+        added = contract_state(first, "due_date", _PLACE)
+        if batch_id > 0:
+            before = spark.read.schema(added.schema).parquet(path("added", batch_id - 1))
+            added = added.unionByName(before.join(contracts, "ctr", "left_anti"))
+        added.write.mode("overwrite").parquet(path("added"))
+
+        state = combined(spark.read.parquet(f"{run_dir}/given"), spark.read.schema(added.schema).parquet(path("added")))
+        days = days_left("due_date", as_of)
+        monitor = state.select("*", days.alias("days_left"), deadline_class(days).alias("deadline_class"))
+        monitor.write.mode("overwrite").parquet(path("monitor"))
 
     w = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
@@ -155,7 +119,6 @@ def stream_monitor_refresh_job(spark: SparkSession, folder: str, as_of: str = C.
         spark,
         folder,
         read_table(spark, folder, "order_items"),
-        read_table(spark, folder, "finished_items", optional=True),
         run,
         as_of,
         glob="export_rows.parquet",

@@ -8,6 +8,7 @@ restarts from the same checkpoint.
 import os
 import tempfile
 from collections import Counter
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,22 +86,23 @@ def test_audit_mirror_restart_counts_from_the_first_start(spark):
     assert mirror.count() == 2
 
 
-def test_monitor_refresh_equals_batch_import(spark, odd_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_monitor_refresh_equals_batch_import(spark, odd_dir, newest_first):
     src = tempfile.mkdtemp(prefix="stream-src-")
     run = tempfile.mkdtemp(prefix="stream-run-")
     t = pq.read_table(f"{odd_dir}/export_rows.parquet")
-    names = sorted(set(t.column("file_name").to_pylist()))
+    names = sorted(set(t.column("file_name").to_pylist()), reverse=newest_first)
     base = read_table(spark, odd_dir, "order_items")
     archive = read_table(spark, odd_dir, "finished_items")
     import pyarrow.compute as pc
 
     for i, name in enumerate(names):
         _write(src, i, t.filter(pc.equal(t.column("file_name"), name)))
-        q = monitor_refresh.start_monitor_refresh(spark, src, base, archive, run, max_files_per_trigger=1)
+        q = monitor_refresh.start_monitor_refresh(spark, src, base, run, max_files_per_trigger=1)
         run_available(q)
     # Processing the same file again adds nothing.
     _write(src, len(names), t.filter(pc.equal(t.column("file_name"), names[0])))
-    run_available(monitor_refresh.start_monitor_refresh(spark, src, base, archive, run, max_files_per_trigger=1))
+    run_available(monitor_refresh.start_monitor_refresh(spark, src, base, run, max_files_per_trigger=1))
     got = monitor_refresh.monitor_result(spark, run)
     imported = G.import_exports(
         read_table(spark, odd_dir, "export_rows"), base, archive, read_table(spark, odd_dir, "mirror_items")
@@ -156,12 +158,13 @@ def test_monitor_refresh_over_csv_exports(spark, odd_dir):
     for name, rs in sorted(files.items()):
         with open(os.path.join(src, name), "w", newline="", encoding="utf-8") as fh:
             w = csv.writer(fh)
-            w.writerow(EXPORT_TEXT_FIELDS)
+            columns = sorted(EXPORT_TEXT_FIELDS, key=lambda c: crc32(f"{name} {c}".encode()))
+            w.writerow(columns)
             for r in rs:
-                w.writerow(["" if r[c] is None else r[c] for c in EXPORT_TEXT_FIELDS])
+                w.writerow(["" if r[c] is None else r[c] for c in columns])
     base = read_table(spark, odd_dir, "order_items")
     archive = read_table(spark, odd_dir, "finished_items")
-    q = monitor_refresh.start_monitor_refresh(spark, src, base, archive, run, max_files_per_trigger=1, fmt="csv")
+    q = monitor_refresh.start_monitor_refresh(spark, src, base, run, max_files_per_trigger=1, fmt="csv")
     run_available(q)
     got = monitor_refresh.monitor_result(spark, run)
     imported = G.import_exports(
