@@ -122,6 +122,51 @@ def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFram
     return source.mapInArrow(cut, "anchor long" if only_anchors else "_rank long, _row long, anchor long, start long, segment binary")
 
 
+def _places_of(docs: DataFrame, text_col: str) -> DataFrame:
+    """Anchor, start and end of each segment, with one number that stands for the row."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                rows = batch.slice(at, 128)
+                found = [segments((t or "").encode()) for t in rows.column("text").to_pylist()]
+                key = np.repeat(rows.column("row_key").to_numpy(), [len(a) for a, _, _ in found])
+                anchors, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+                columns = [pa.array(key), pa.array(anchors), pa.array(starts, pa.int32()), pa.array(ends - starts, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["row_key", "anchor", "start", "size"])
+
+    source = docs.select(_row_key().alias("row_key"), F.col(text_col).alias("text"))
+    return source.mapInArrow(find, "row_key long, anchor long, start int, size int")
+
+
+def _row_key() -> Column:
+    return F.xxhash64("_rank", "_row")
+
+
+def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame:
+    """The segments at given places, for more anchors than a task could know.
+
+    Only numbers are sent to find a row's places; then each text is sent once.
+    (Rows with equal keys would only get some more segments of their own text.)
+    """
+    places = places.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                rows = batch.slice(at, 128)
+                out = []
+                for rank, row, text, found in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+                    data = (text or "").encode()
+                    out += [(rank, row, p["anchor"], p["start"], data[p["start"] : p["start"] + p["size"]]) for p in found if p["start"] + WINDOW <= len(data)]
+                columns = zip(*out, strict=True) if out else [[]] * 5
+                kinds = [*[pa.int64()] * 4, pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["_rank", "_row", "anchor", "start", "segment"])
+
+    source = docs.select("_rank", "_row", F.col(text_col).alias("text"), _row_key().alias("row_key")).join(places, "row_key")
+    return source.select("_rank", "_row", "text", "places").mapInArrow(cut, "_rank long, _row long, anchor long, start long, segment binary")
+
+
 def split_segments(strings: list[bytes], n_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same ``n_least`` smallest hashes: the string's number, a key of the hashes, start and end."""
     sizes = np.array([len(s) for s in strings])
@@ -220,8 +265,11 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     """``_rank``, ``_row`` and ``_spans``: the stretches to remove of each document that has any."""
     shared = _segments_of(docs, text_col, True).groupBy("anchor").count().filter("count > 1").select("anchor")
     shared = written(shared, "shared-anchors")
-    few = shared.count() <= BROADCAST_ANCHORS
-    found = written(_segments_of(docs, text_col, False).join(F.broadcast(shared) if few else shared, "anchor"), "shared-segments")
+    if shared.count() <= BROADCAST_ANCHORS:
+        found = _segments_of(docs, text_col, False).join(F.broadcast(shared), "anchor")
+    else:
+        found = _segments_at(docs, _places_of(docs, text_col).join(shared, "anchor"), text_col)
+    found = written(found, "shared-segments")
     found = fitting_segments(found)
     distinct = found.groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))
     key = F.xxhash64("segment").alias("key")

@@ -213,7 +213,9 @@ def test_suffix_arrays():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_against_all_windows(docs, rows):
+@pytest.mark.parametrize("known_anchors", [repeated_text.BROADCAST_ANCHORS, 0])
+def test_repeated_passages_against_all_windows(docs, rows, monkeypatch, known_anchors):
+    monkeypatch.setattr(repeated_text, "BROADCAST_ANCHORS", known_anchors)
     seen, want = set(), {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
