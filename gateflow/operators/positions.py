@@ -129,3 +129,24 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str) -> Data
     local = spread.withColumn("_local", F.max(value).over(earlier_rows))
     out = local.join(F.broadcast(prefix), "_part")
     return out.withColumn(name, F.greatest("_local", "_before")).drop("_part", "_local", "_before")
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the ``value`` of the row before, among rows with equal ``keys`` in ``order`` (a total order).
+
+    Like ``lag`` over a window per key, but a key with a large share of all
+    rows is spread over many partitions: rows are sorted by range, and the
+    last row of each partition is handed on to the next one.  Keys aren't null.
+    """
+    from gateflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    spread = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    row = F.struct(*keys, F.col(value).alias("_value"))
+    last = spread.groupBy("_part").agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
+    edge = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_edge"))
+    within = Window.partitionBy("_part").orderBy(*keys, *order)
+    out = spread.withColumn("_before", F.lag(row).over(within)).join(F.broadcast(edge), "_part")
+    before = F.coalesce("_before", "_edge")
+    same = F.struct(*[before[k].alias(k) for k in keys]) == F.struct(*keys)
+    return out.withColumn(name, F.when(same, before["_value"])).drop("_part", "_before", "_edge")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow import config as C
-from gateflow.functions.dates import parse_sheet_time, sheet_time_text
+from gateflow.functions.dates import parse_sheet_time
 from gateflow.functions.text import contains_keyword, has_keyword, strip_text
 from gateflow.operators.relational import filter_facets
 from gateflow.plans import sqlparts as Q
@@ -27,10 +27,10 @@ DOSSIER_COLUMNS = [
 ]
 
 
-def all_signoffs(checks: DataFrame, sheets: DataFrame) -> DataFrame:
+def all_signoffs(checks: DataFrame, sheets: DataFrame, also: Iterable[Column] = ()) -> DataFrame:
     """One row per checklist row with sheet label, true gate, stripped id and parsed time.
 
-    ``sheets`` is the five-row sheet table, broadcast.
+    ``sheets`` is the five-row sheet table, broadcast.  ``also`` are further columns of ``checks``.
     """
     j = checks.join(F.broadcast(sheets), "sheet", "left")
     return j.select(
@@ -42,6 +42,7 @@ def all_signoffs(checks: DataFrame, sheets: DataFrame) -> DataFrame:
         "validated_by",
         "note",
         "answers",
+        *also,
     )
 
 
@@ -60,17 +61,19 @@ FROM gate_checks c LEFT JOIN ({Q.SHEETS}) s ON c.sheet = s.sheet
 def dossier_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame, ctrs: Names = None) -> DataFrame:
     """Sign-offs of active items with contract and product, in no particular order.
 
+    ``logged_text`` is the time as the sheet holds it.
+
     The join to active items is on the item id, so the shuffle is by id and
     a contract holding many items spreads across tasks.
     """
-    s = all_signoffs(checks, sheets).filter(F.col("item_id").isNotNull())
+    s = all_signoffs(checks, sheets, [F.col("logged_at").alias("logged_text")]).filter(F.col("item_id").isNotNull())
     it = filter_facets(items, ctr=ctrs).select("item_id", "ctr", "product")
-    return s.join(it, "item_id").select(*DOSSIER_COLUMNS)
+    return s.join(it, "item_id").select(*DOSSIER_COLUMNS, "logged_text")
 
 
 def report_dossier(checks: DataFrame, items: DataFrame, sheets: DataFrame, ctrs: Names = None) -> DataFrame:
     """Every sign-off note of active items, newest first; archived items left out."""
-    return dossier_rows(checks, items, sheets, ctrs).orderBy(F.desc_nulls_last("logged_at"), "row_seq")
+    return dossier_rows(checks, items, sheets, ctrs).drop("logged_text").orderBy(F.desc_nulls_last("logged_at"), "row_seq")
 
 
 def _dossier_inputs(spark: SparkSession, folder: str):
@@ -178,7 +181,7 @@ def checklist_report_rows(checks: DataFrame, items: DataFrame, sheets: DataFrame
     return tagged.select(
         F.explode("_types").alias("report_type"),
         F.col("ctr").alias("CTR"),
-        sheet_time_text("logged_at").alias("Data"),
+        F.col("logged_text").alias("Data"),
         F.col("gate_label").alias("Gate"),
         F.col("product").alias("Pedido"),
         F.col("validated_by").alias("Validado_Por"),
@@ -224,7 +227,8 @@ WITH d AS ({REPORT_DOSSIER_SQL.replace("ORDER BY s.logged_at DESC NULLS LAST, s.
 t AS (SELECT 'dossier' AS report_type, * FROM d
       UNION ALL SELECT 'impediments', * FROM d WHERE regexp_matches(note, '(?i)({_KW})')
       UNION ALL SELECT 'certificate', * FROM d WHERE gate_label IN ('G3', 'G4'))
-SELECT report_type, ctr AS "CTR", strftime(logged_at, '%d/%m/%Y %H:%M') AS "Data", gate_label AS "Gate",
+SELECT report_type, ctr AS "CTR", 
+  (SELECT c.logged_at FROM gate_checks c WHERE c.row_seq = t.row_seq) AS "Data", gate_label AS "Gate",
   product AS "Pedido", validated_by AS "Validado_Por", note AS "Obs", row_seq
 FROM t
 """

@@ -129,6 +129,8 @@ MIRROR_AUDIT_TEXT = (
 )
 MIRROR_AUDIT = _struct(("mirror_id", _L), *[(n, _S) for n in MIRROR_AUDIT_TEXT])
 
+ITEM_INTAKE = _struct(("intake_id", _L), ("item_id", _S), ("entered_on", T.DateType()), ("n_parts", _L), ("drawing_version", _L))
+
 TABLES: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
     "finished_items": FINISHED_ITEMS,
@@ -139,4 +141,5 @@ TABLES: dict[str, T.StructType] = {
     "user_actions": USER_ACTIONS,
     "mirror_items": MIRROR_ITEMS,
     "mirror_audit": MIRROR_AUDIT,
+    "item_intake": ITEM_INTAKE,
 }

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "user_actions",
     "mirror_items",
     "mirror_audit",
+    "item_intake",
 )
 
 
