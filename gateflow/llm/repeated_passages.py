@@ -39,7 +39,6 @@ PREFIX = 8
 EDGE = 5  # words by which a level of a tree is deeper; divides WINDOW
 BLOCK = 1 << 23  # bytes of different segments under one tree
 BROADCAST_ROWS = 2_000_000  # of numbers; longer tables are joined by a shuffle
-BROADCAST_BYTES = 1 << 26
 _STEP = 1 << 20  # windows that are searched for prefixes at a time
 _PLACE = np.uint64(_STEP * 2 - 1)
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -243,7 +242,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     place = F.struct("prefix", "start", "windows")
     places = _prefixes(texts).join(_narrow(shared, BROADCAST_ROWS), "prefix").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
     places = _saved(places, "shared-places")
-    found = _saved(_cut(texts, places), "shared-segments")
+    found = _saved(_cut(texts, places.hint("merge")), "shared-segments")
 
     different = _saved(found.groupBy("prefix", "segment").agg(F.sum("n").alias("n")), "different-segments")
     large = different.groupBy("prefix").agg(F.sum(F.length("segment")).alias("size")).filter(F.col("size") > BLOCK).select("prefix")
@@ -266,17 +265,16 @@ def cut_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``docs`` with the name ``passages`` is replaced.
     """
     names = [c for c in docs.columns if c != "passages"]
-    spans = repeated_spans(_keyed(docs, text_col))
-    size = spans.agg(F.sum(F.size("spans") * 16 + 80)).first()[0] or 0
-    keys = F.xxhash64(text_col), F.xxhash64(F.lit(1), text_col)
-    rows = docs.select(F.struct(*names).alias("row"), F.col(text_col).cast("binary").alias("text"), keys[0].alias("text_high"), keys[1].alias("text_low"))
-    rows = rows.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, _TEXT, "left").select("row", "text", "spans")
+    spans = repeated_spans(_keyed(docs, text_col)).hint("merge")  # they grow with the texts
+    rows = docs.select(F.struct(*names).alias("row"), F.xxhash64(text_col).alias("text_high"), F.xxhash64(F.lit(1), text_col).alias("text_low"))
+    rows = rows.join(spans, _TEXT, "left").select("row", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         result = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
         for part in _slices(batches):
             out = []
-            for text, found in zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True):
+            texts = part.column("row").field(text_col).cast(pa.binary())
+            for text, found in zip(texts.to_pylist(), part.column("spans").to_pylist(), strict=True):
                 words = (text or b"").split()
                 kept, at = [], 0
                 for begin, end in sorted((s["begin"], s["end"]) for s in found or []):

@@ -61,7 +61,6 @@ def test_equals_plain_python(spark, texts):
 def test_common_prefixes_and_large_tables_give_the_same(spark, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK", 600)
     monkeypatch.setattr(repeated_passages, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(repeated_passages, "BROADCAST_BYTES", 0)
     assert cut(spark, texts) == plain_cut(texts)
 
 
