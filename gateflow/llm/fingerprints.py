@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gateflow.llm.tables import read_text_table, written
+from gateflow.llm.tables import new_table_path, read_text_table
 
 OUTER, INNER = 20, 5
 _WIDTH = OUTER - INNER + 1  # inner substrings of an anchor: a power of two
@@ -55,16 +55,14 @@ def syncmers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint(text: str, size: int = 64) -> str:
     """Up to ``size`` anchors in base 64: hash and place, both little-endian 32-bit, by hash.
 
-    A text too short for an anchor is one itself; an empty text has none.
+    A short text without an anchor is one itself; an empty text has none.
     """
     data = text.encode()
-    if len(data) < OUTER:
-        hashes = np.array([zlib.crc32(data)] if data else [], np.uint32)
-        places = np.zeros(len(hashes), np.int64)
-    else:
-        hashes, places = syncmers(data)
-        hashes, first = np.unique(hashes, return_index=True)
-        places = places[first]
+    hashes, places = syncmers(data) if len(data) >= OUTER else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+    if data and not len(hashes):
+        hashes, places = np.array([zlib.crc32(data)], np.uint32), np.zeros(1, np.int64)
+    hashes, first = np.unique(hashes, return_index=True)
+    places = places[first]
     kept = np.zeros(min(size, len(hashes)), _ANCHOR)
     kept["hash"], kept["place"] = hashes[: len(kept)], places[: len(kept)]
     return base64.b64encode(kept.tobytes()).decode()
@@ -105,6 +103,27 @@ def _compared(doc_id: object, text: str, own: str, following: str, next_print: s
     return doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), own, changed_print, likeness(own, changed_print), likeness(own, next_print)
 
 
+def _one_line(data: Column) -> Column:
+    return F.translate(F.base64(data), "\r\n", "")
+
+
+def _stored(compared: DataFrame) -> DataFrame:
+    """``compared`` from shared storage.
+
+    The two fingerprints of a row lie side by side as bytes there: they have
+    most anchors in common, so they take little room.
+    """
+    own, changed = (F.unbase64(F.coalesce(c, F.lit(""))) for c in ("fingerprint", "edited_fingerprint"))
+    packed = compared.withColumns({"edited_sha256": F.unhex("edited_sha256"), "prints": F.concat(own, changed), "own_size": F.length(own)})
+    path = new_table_path(compared.sparkSession, "fingerprints")
+    packed = packed.drop("fingerprint", "edited_fingerprint")
+    packed.write.option("compression", "zstd").parquet(path)
+    rows = compared.sparkSession.read.schema(packed.schema).parquet(path)
+    own, changed = F.substring("prints", F.lit(1), F.col("own_size")), F.substring("prints", F.col("own_size") + 1, F.length("prints"))
+    columns = {"edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": _one_line(own), "edited_fingerprint": _one_line(changed)}
+    return rows.withColumns(columns).select(*compared.columns)
+
+
 def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint of each document, of an edited version of it, and their likeness to it and to the next document.
 
@@ -156,7 +175,7 @@ def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 yield batch_of(rows, batch.schema.field("doc_id").type, {})
 
     ranged = source.repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = written(ranged.mapInArrow(compare, f"doc_id {id_type}, {_SCHEMA}, text string, part int, edge string"), "fingerprints")
+    compared = _stored(ranged.mapInArrow(compare, f"doc_id {id_type}, {_SCHEMA}, text string, part int, edge string"))
     firsts = compared.filter("edge = 'first'")
     by_part = Window.orderBy("part")
     following = F.coalesce(F.lead("part").over(by_part), F.min("part").over(Window.partitionBy()))

@@ -112,6 +112,34 @@ def test_failing_lines():
     assert not any(map(line_cleaning.line_fails, ["", "A title", "This is a sentence, and it ends."]))
 
 
+def plain_anchors(data: bytes) -> set[int]:
+    """Places of strings of 20 bytes whose inner string of 5 bytes with the least hash is the first or last one."""
+    mask = 2**64 - 1
+
+    def mixed(x):
+        x = (x ^ (x >> 29)) * 0xBF58476D1CE4E5B9 & mask
+        return x ^ (x >> 32)
+
+    inner = [mixed(int.from_bytes(data[i : i + 5], "big")) for i in range(len(data) - 4)]
+    return {i for i in range(len(data) - 19) if min(inner[i : i + 16]) in (inner[i], inner[i + 15])}
+
+
+def test_anchors_are_closed_syncmers(rows):
+    for text in [r[1] for r in rows if r[1]][:45]:
+        data = text.encode()
+        if len(data) >= 20:
+            assert set(fingerprints.syncmers(data)[1].tolist()) == plain_anchors(data)
+
+
+def test_short_texts_differ_from_each_other():
+    texts = ["Meeting moved to Friday", "Buy two litres of milk", *(f"{i} short line {i * i}" for i in range(300))]
+    prints = [fingerprints.fingerprint(t) for t in texts]
+    assert "" not in prints
+    assert max(fingerprints.likeness(prints[0], p) for p in prints[1:]) < 1
+    assert len(set(prints)) == len(texts)
+    assert fingerprints.likeness(prints[0], fingerprints.fingerprint("")) == 0
+
+
 def test_fingerprints(docs, rows):
     got = {r.doc_id: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
     assert len(got) == len(rows)
