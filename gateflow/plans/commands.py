@@ -15,6 +15,7 @@ plus broadcast joins to the four-row gate table; nothing is collected.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -536,6 +537,36 @@ def apply_command_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return batch_summary(apply_batch_from_folder(spark, folder))
 
 
+VERDICTS = ("accepted", "deferred", "bad_action", "bad_role", "unknown_item", "bad_status", "bad_checklist", "no_reason", "bad_target", "no_value")
+
+
+def batch_outputs(result: BatchResult) -> DataFrame:
+    """Rows that each output of a batch holds or adds, and commands per verdict, zeros included."""
+    counted = {
+        "items": result.items.select("item_id").filter("item_id is not null").distinct(),
+        "archive": result.archive,
+        "mirror_items": result.mirror_items,
+        "audit_log": result.audit_rows,
+        "mirror_audit": result.audit_rows,
+        "checklists": result.checklist_rows,
+        "mirror_checklists": result.mirror_checklists,
+        "rework_log": result.rework_rows,
+    }
+    rows = [df.select(F.lit(name).alias("output"), F.lit(1).alias("n")) for name, df in counted.items()]
+    rows.append(result.verdicts.select(F.col("verdict").alias("output"), F.lit(1).alias("n")))
+    every = result.verdicts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, (*counted, *VERDICTS)))).alias("output"), F.lit(0).alias("n"))
+    return reduce(DataFrame.unionByName, rows, every).groupBy("output").agg(F.sum("n").alias("n_rows"))
+
+
+def apply_command_batch_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every submitted command as one batch, write its outputs together, and report their rows."""
+    from gateflow.streaming.common import new_run_dir
+
+    result = apply_batch_from_folder(spark, folder)
+    write_batch(result, new_run_dir(spark, "command-batch"))
+    return batch_outputs(result)
+
+
 def write_batch(result: BatchResult, run_dir: str) -> str:
     """Write a batch's outputs under one new run folder, then mark it complete.
 

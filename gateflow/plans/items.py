@@ -191,6 +191,14 @@ def gate_queue_job(spark: SparkSession, folder: str, gate_id: str | None = None)
     return gate_queue(_items(spark, folder), C.gates_df(spark), gate_id)
 
 
+def gate_queue_all_gates_job(spark: SparkSession, folder: str, ctrs: Names = None) -> DataFrame:
+    """Items waiting at all four gates, gate by gate; items without a contract come last."""
+    waiting = C.gates_df(spark).select("gate_id", F.col("waiting_status").alias("status"))
+    rows = filter_facets(_items(spark, folder), ctr=ctrs).join(F.broadcast(waiting), "status")
+    ordered = rows.orderBy("gate_id", F.asc_nulls_last("ctr"), "sort_num", "row_seq")
+    return ordered.select("gate_id", "ctr", "item_id", "product", "owner", "sort_num")
+
+
 GATE_QUEUE_SQL = f"""
 WITH a AS ({Q.ACTIVE_ITEMS})
 SELECT g.gate_id, a.ctr, a.item_id, a.product, a.owner, a.sort_num

@@ -35,3 +35,14 @@ def test_verdicts_written_apart(spark, odd_dir, tmp_path):
 def test_apply_command_batch_matches_sql(spark, odd_dir, sf_mid):
     assert_same(K.apply_command_batch_job(spark, odd_dir), duck(odd_dir), K.APPLY_COMMAND_BATCH_SQL)
     assert_same(K.apply_command_batch_job(spark, sf_mid), duck(sf_mid), K.APPLY_COMMAND_BATCH_SQL)
+
+
+def test_outputs_of_a_batch_are_reported_whole(spark, odd_dir):
+    got = {r.output: r.n_rows for r in K.apply_command_batch_outputs_job(spark, odd_dir).collect()}
+    summary = {r.output.removeprefix("verdict:"): r.n_rows for r in K.apply_command_batch_job(spark, odd_dir).collect()}
+    assert len(got) == 18
+    assert sum(got[v] for v in K.VERDICTS) == spark.read.parquet(f"{odd_dir}/user_actions.parquet").count()
+    assert {v: got[v] for v in K.VERDICTS} == {v: summary.get(v, 0) for v in K.VERDICTS}
+    names = {"archive": "archive", "mirror_items": "mirror_items", "audit_log": "audit_rows", "checklists": "checklist_rows", "rework_log": "rework_rows"}
+    assert {o: got[o] for o in names} == {o: summary[n] for o, n in names.items()}
+    assert got["mirror_audit"] == got["audit_log"] and 0 < got["items"] <= summary["items"]

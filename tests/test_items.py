@@ -122,3 +122,12 @@ def test_result_survives_repartition(spark, sf_small):
     a = sorted(map(tuple, I.contract_monitor(I.active_items(raw)).collect()), key=repr)
     b = sorted(map(tuple, I.contract_monitor(I.active_items(raw.repartition(7))).collect()), key=repr)
     assert a == b
+
+
+def test_queue_of_all_gates_is_in_order(spark, odd_dir):
+    from gateflow.plans import items
+
+    rows = [tuple(r) for r in items.gate_queue_all_gates_job(spark, odd_dir).collect()]
+    assert sorted(rows, key=repr) == sorted((tuple(r) for r in items.gate_queue_job(spark, odd_dir).collect()), key=repr)
+    places = [(r[0], r[1] is None, r[1] or "", r[5]) for r in rows]
+    assert places == sorted(places)
