@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _MENU = re.compile(r"(?<!\S)[|»›•·>/-]+(?!\S)")
-_RUNS = re.compile(r"[^\w\s.]{2,}(?!\S)")
-_SENTENCE = re.compile(r"[.!?…:;]|[。！？]")
+# Marks at a word's end; vowel signs and joiners belong to the word.
+_RUNS = regex.compile(r"[^\w\p{M}\p{Cf}\s.]{2,}(?!\S)")
+# What ends a sentence in any script.  Thai and Lao write no such marks.
+_SENTENCE = regex.compile(r"[\p{Sentence_Terminal}…:;؛\p{Thai}\p{Lao}]")
 
 
 def line_fails(line: str) -> bool:

@@ -309,3 +309,24 @@ def test_empty_tables_and_null_ids(spark, empty, name):
 def test_token_file_of_an_empty_table(spark, empty, tmp_path):
     token_file.write_token_file(empty, str(tmp_path / "none"), tokenizer_text())
     assert token_file.read_token_file(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "यह एक साधारण वाक्य है जो हिंदी में लिखा गया है।",
+        "یہ اردو میں لکھا ہوا ایک سادہ جملہ ہے۔",
+        "هل هذا سؤال بسيط مكتوب باللغة العربية؟",
+        "นี่คือ ประโยค ธรรมดา ที่ เขียน เป็น ภาษาไทย",
+        "这 是 一个 普通 的 中文 句子。",
+        "This is a plain sentence in English.",
+    ],
+)
+def test_sentences_of_any_script_stay(line):
+    assert not line_cleaning.line_fails(line)
+    assert line_cleaning.line_fails(" ".join(w + "!!" for w in line.split()))
+
+
+def test_menus_and_word_lists_go():
+    assert line_cleaning.line_fails("Home | Products | About us | Contact")
+    assert line_cleaning.line_fails("one two three four five six")
