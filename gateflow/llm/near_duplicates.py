@@ -246,12 +246,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_
     rows = rows.join(first, "group", "left").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), kept.alias("_kept"), "_n")
     rows = written(rows.filter("not _kept or _n > 1"), "dropped-or-repeated")
     few = rows.count() <= BROADCAST_ROWS
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    marked = docs.join(F.broadcast(rows) if few else rows, same, "left").filter("_kept is null or _kept")
-    once = marked.filter("_n is null or _n = 1").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    marked = whole.join(F.broadcast(rows) if few else rows, same, "left").filter("_kept is null or _kept")
+    once = marked.filter("_n is null or _n = 1").select("row.*")
     if rows.filter("_kept").isEmpty():
         return once
-    return once.unionByName(marked.filter("_n > 1").dropDuplicates(["_id", "_hash"]).select(*docs.columns))
+    return once.unionByName(marked.filter("_n > 1").dropDuplicates(["_id", "_hash"]).select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

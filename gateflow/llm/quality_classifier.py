@@ -141,17 +141,22 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> QualityMode
     return fit([np.frombuffer(x, np.uint16) for x in found["features"].to_pylist()], np.array(found["quality"].to_pylist(), dtype=int) == 1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of ``docs``, and ``score``: the probability that ``text`` is good.  A null text counts as empty."""
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """All columns of ``docs``, and the probability that ``text`` is good.
+
+    ``name`` is the new column's name; a column of ``docs`` that has it is
+    replaced.  A null text counts as empty.
+    """
+    docs = docs.drop(name)
     schema = docs.select("*").schema
     names = docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(t or "") for t in batch.column("text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*names, name])
 
-    return docs.mapInArrow(score, schema.add("score", "double"))
+    return docs.mapInArrow(score, schema.add(name, "double"))
 
 
 def in_held_out_fold(doc_id: str = "doc_id", folds: int = 5) -> Column:

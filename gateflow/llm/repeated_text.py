@@ -90,9 +90,9 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rank of each document, and a hash of its text that tells rows with equal ids apart, to find it again."""
-    last = F.lit(2**63 - 1)
-    return docs.withColumn("_rank", F.coalesce(F.col(id_col).cast("long"), last)).withColumn("_row", F.xxhash64(text_col))
+    """Whole rows, their text and rank, and a hash of the text that tells rows with equal ids apart."""
+    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
+    return docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), rank.alias("_rank"), F.xxhash64(text_col).alias("_row"))
 
 
 def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFrame:
@@ -291,18 +291,19 @@ def _united(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs``, and ``cut``: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "cut") -> DataFrame:
+    """All columns of ``docs``, and the struct ``name``: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     ``kept`` holds the bytes left of the UTF-8 text, in order; ``n_spans``
     counts the maximal stretches removed.  ``id_col`` is a whole number; a
     null id comes after all others.  Rows with equal ids take nothing from each other.
-    A null text is an empty one.
+    A null text is an empty one.  A column of ``docs`` called ``name`` is replaced.
     """
+    docs = docs.drop(name)
     rows = _keyed(docs, id_col, text_col)
-    spans = _repeats(rows, text_col)
-    few, names = spans.count() <= BROADCAST_ROWS, docs.columns
-    rows = rows.join(F.broadcast(spans) if few else spans, ["_rank", "_row"], "left").select(*names, "_spans")
+    spans = _repeats(rows, "text")
+    few = spans.count() <= BROADCAST_ROWS
+    rows = rows.join(F.broadcast(spans) if few else spans, ["_rank", "_row"], "left").select("doc", "_spans")
     cut = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,15 +311,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 out = []
-                for text, found in zip(part.column(text_col).to_pylist(), part.column("_spans").to_pylist(), strict=True):
+                for text, found in zip(part.column("doc").field(text_col).to_pylist(), part.column("_spans").to_pylist(), strict=True):
                     data, stretches = (text or "").encode(), _united(found or [])
                     edges = [0, *(x for s in stretches for x in s), len(data)]
                     kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                     out.append((len(data), len(data) - len(kept), len(stretches), kept))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(out, cut)], [*names, "cut"])
+                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(out, cut)], ["doc", "cut"])
 
-    schema = docs.select("*").schema.add("cut", T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary"))
-    return rows.mapInArrow(remove, schema)
+    schema = T.StructType([T.StructField("doc", docs.select("*").schema), *T.StructType.fromDDL("cut struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")])
+    return rows.mapInArrow(remove, schema).select("doc.*", F.col("cut").alias(name))
 
 
 def kept_text(cut: str = "cut") -> Column:

@@ -127,13 +127,14 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_ep
     sized = written(_sized(docs).drop("doc_id"), "mix-sizes")
     cuts = source_cuts(sized, weights, most_epochs).withColumnsRenamed({"source": "_source", "no_source": "_no_source"})
     cuts = cuts.select("_source", "_no_source", F.struct("epochs", "cut_key", "cut_words", "cut_size").alias("_cut"))
-    rows = docs.withColumn("_key", random_key("doc_id", "text"))
-    same = (F.coalesce(rows["source"], F.lit("")) == F.col("_source")) & (rows["source"].isNull() == F.col("_no_source"))
+    rows = docs.select(F.struct("*").alias("row"), random_key("doc_id", "text").alias("_key"))
+    source = F.col("row.source")
+    same = (F.coalesce(source, F.lit("")) == F.col("_source")) & (source.isNull() == F.col("_no_source"))
     mixed = rows.join(F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts, same)
     last = (F.col("_key") == F.col("_cut.cut_key")) & (F.col("_cut.cut_words") * 2 > F.col("_cut.cut_size"))
     more = F.coalesce((F.col("_key") < F.col("_cut.cut_key")) | last, F.lit(False)).cast("long")
     copies = F.array_repeat(F.lit(0), (F.col("_cut.epochs") + more).cast("int"))
-    return mixed.withColumn("_copy", F.explode(copies)).select(*docs.columns)
+    return mixed.select("row", F.explode(copies)).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

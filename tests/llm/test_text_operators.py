@@ -23,7 +23,7 @@ from gateflow.llm import (
     url_rules,
 )
 from gateflow.llm.suffix_arrays import suffix_array
-from gateflow.llm.tables import tokenizer_text
+from gateflow.llm.tables import free_name, tokenizer_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, key string, cut string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -254,7 +254,7 @@ def test_repeated_passages_against_all_windows(docs, rows, monkeypatch, known_an
                 gone[i : i + 50] = b"\1" * 50
         seen.update(windows)
         want[doc_id] = (sum(gone), len(re.findall(b"\1+", gone)), bytes(x for x, g in zip(data, gone, strict=True) if not g))
-    got = repeated_text.cut_repeats(docs.drop("cut")).select("doc_id", "cut.n_removed", "cut.n_spans", "cut.kept").collect()
+    got = repeated_text.cut_repeats(docs).select("doc_id", "cut.n_removed", "cut.n_spans", "cut.kept").collect()
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
@@ -293,7 +293,7 @@ OPERATORS = {
     "mix": source_mix.mix_words,
     "mixed documents": source_mix.mix_documents,
     "near duplicates": near_duplicates.near_duplicates,
-    "repeats": lambda d: repeated_text.cut_repeats(d.drop("cut")),
+    "repeats": repeated_text.cut_repeats,
 }
 
 
@@ -306,6 +306,31 @@ def test_empty_tables_and_null_ids(spark, empty, name):
     assert got.count() >= 3 if name == "mixed documents" else got.count() == 4
 
 
+CLASHING = ["score", "cut", "_id", "_key", "_hash", "_kept", "_n", "_rank", "_row", "_spans", "_cut", "_source", "row", "doc", "text_hash", "group", "size"]
+
+
+@pytest.mark.parametrize(
+    "stage",
+    [
+        lambda d: quality_classifier.score_quality(d, quality_classifier.fit([], np.array([], bool)), free_name(d, "score")),
+        near_duplicates.drop_near_duplicates,
+        source_mix.mix_documents,
+        lambda d: repeated_text.cut_repeats(d, name=free_name(d, "cut")),
+    ],
+    ids=["quality", "near duplicates", "mix", "repeats"],
+)
+def test_columns_of_any_name_keep_their_values(spark, stage):
+    rows = [(i, f"text number {i} of several that differ {i * i}" if i else None, "web", *[f"{c} of {i}" for c in CLASHING]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *CLASHING])
+    got = stage(docs).select(*docs.columns).distinct().collect()
+    assert len(got) >= 5 and {tuple(r) for r in got} <= set(rows)
+
+
+def test_a_column_with_the_result_s_name_is_replaced(docs):
+    assert repeated_text.cut_repeats(docs).columns == docs.columns
+    assert quality_classifier.score_quality(docs, quality_classifier.fit([], np.array([], bool)), "KEY").columns == [c for c in docs.columns if c != "key"] + ["KEY"]
+
+
 def test_token_file_of_an_empty_table(spark, empty, tmp_path):
     token_file.write_token_file(empty, str(tmp_path / "none"), tokenizer_text())
     assert token_file.read_token_file(spark, str(tmp_path / "none")).count() == 0
