@@ -15,7 +15,7 @@ from gateflow.llm.packing import pack_documents
 from gateflow.llm.quality_classifier import in_held_out_fold, score_quality, train
 from gateflow.llm.repeated_text import cut_repeats, kept_text
 from gateflow.llm.source_mix import mix_documents
-from gateflow.llm.tables import read_text_table, tokenizer_text, written
+from gateflow.llm.tables import free_name, read_text_table, tokenizer_text, written
 
 QUALITY = 0.3  # documents with a lower score go
 ALIKE = 80  # percent of their shingles that near duplicates share at least
@@ -24,7 +24,8 @@ ALIKE = 80  # percent of their shingles that near duplicates share at least
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects, whatever their source or language."""
     labels = read_text_table(spark, sf_dir, "labels").filter(~in_held_out_fold())
-    return score_quality(docs, train(docs, labels)).filter(F.col("score") >= QUALITY).select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, train(docs, labels), score).filter(F.col(score) >= QUALITY).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that a document with a smaller id holds; documents of which nothing is left go."""
-    cut = cut_repeats(docs)
-    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(kept_text())
-    left = (F.col("cut.n_removed") == 0) | (F.length(F.trim(text)) > 0)
+    name = free_name(docs, "cut")
+    cut = cut_repeats(docs, name=name)
+    whole = F.col(f"{name}.n_removed") == 0
+    text = F.when(whole, F.col("text")).otherwise(kept_text(name))
+    left = whole | (F.length(F.trim(text)) > 0)
     return cut.filter(left).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
