@@ -232,20 +232,24 @@ def appended_rows(logged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def sheets_after(results: DataFrame, order_items: DataFrame, finished_items: DataFrame) -> dict[str, DataFrame]:
+def sheets_after(
+    results: DataFrame, order_items: DataFrame, finished_items: DataFrame, whole: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The new items sheet and archive.
 
     Rows without an id stay.  Restored items follow the other rows of the
-    sheet, and newly archived ones the given rows of the archive.
+    sheet, and newly archived ones the given rows of the archive.  Where only
+    parts of the two tables are given, ``whole`` has all of them.
     """
+    whole = whole or {"order_items": order_items, "finished_items": finished_items}
     active = results.filter(F.lower("state") != ARCHIVED)
     kept = active.filter("reopened is null").select(*ITEM_COLUMNS).unionByName(order_items.filter("item_id is null").select(*ITEM_COLUMNS))
-    back = append_after(order_items, active.filter("reopened is not null").select("reopened", "item_id", *ITEM_STATE_COLUMNS), ["reopened"])
+    back = append_after(whole["order_items"], active.filter("reopened is not null").select("reopened", "item_id", *ITEM_STATE_COLUMNS), ["reopened"])
     day = F.col("archived_at")
     new = results.filter(day.isNotNull()).withColumns(
         {"finished_at": sheet_time_text(to_minute("archived_at")), "performance": delivery_performance(parse_due_date("due_raw"), day)}
     )
-    new = append_after(finished_items, new.select("archived_at", "item_id", *ITEM_STATE_COLUMNS, "finished_at", "performance"), ["archived_at", "item_id"])
+    new = append_after(whole["finished_items"], new.select("archived_at", "item_id", *ITEM_STATE_COLUMNS, "finished_at", "performance"), ["archived_at", "item_id"])
     gone = results.filter("reopened is not null").select(F.col("item_id").alias("_gone"))
     old = finished_items.join(gone, strip_text(finished_items["item_id"]) == F.col("_gone"), "left_anti")
     return {"order_items": kept.unionByName(back.select(*ITEM_COLUMNS)), "finished_items": old.unionByName(new.select(*finished_items.columns))}

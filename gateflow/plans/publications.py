@@ -16,7 +16,7 @@ from gateflow.operators.positions import append_after
 from gateflow.plans import ingest
 from gateflow.plans.ordered_replay import applied_commands, appended_rows, item_results, known_items, log_rows, sheets_after
 from gateflow.session import checkpoint_dir
-from gateflow.sources.published import publish, publish_given, read_published
+from gateflow.sources.published import bucket_of, latest_version, n_buckets_of, publish, publish_given, read_buckets, read_published
 from gateflow.sources.tables import read_table
 from gateflow.streaming.common import new_run_dir
 
@@ -24,16 +24,24 @@ STATE = ["order_items", "finished_items"]
 LOGS = ["change_log", "gate_checks", "rework_entries"]
 
 
-def publish_commands(spark: SparkSession, root: str, commands: DataFrame) -> int:
-    """Applies commands in order to the newest version; items, archive and logs change together."""
+def publish_commands(spark: SparkSession, root: str, commands: DataFrame, n_buckets: int = 64) -> int:
+    """Applies commands in order to the newest version; items, archive and logs change together.
+
+    Items and archive are kept in buckets by item id, and only those of the
+    items that the commands name are read and written.  ``n_buckets`` counts
+    for tables that have none yet; take more for larger tables or smaller batches.
+    """
     checkpoint_dir(spark)
-    sheets = {name: read_published(spark, root, name) for name in STATE}
+    n_buckets = n_buckets_of(latest_version(spark, root)[1]["order_items"]) or n_buckets
+    buckets = [r[0] for r in commands.select(bucket_of("item_id", n_buckets)).distinct().collect()]
+    sheets = {name: read_buckets(spark, root, name, n_buckets, buckets) for name in STATE}
     known = known_items(**sheets)
     applied = applied_commands(commands, known, C.gates_df(spark)).checkpoint()
     results = item_results(applied, known).checkpoint()
     logs = appended_rows(log_rows(applied, known).checkpoint())
     logs = {name: append_after(read_published(spark, root, name), rows, ["submitted_at", "command_id"]) for name, rows in logs.items()}
-    return publish(spark, root, sheets_after(results, **sheets), logs)
+    changed = sheets_after(results, **sheets, whole={name: read_published(spark, root, name) for name in STATE})
+    return publish(spark, root, appended=logs, changed=changed, n_buckets=n_buckets, buckets=buckets)
 
 
 def publish_import(spark: SparkSession, root: str, export_rows: DataFrame) -> int:

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from test_ordered_replay import plain_replay, states_of, tables
 
 from gateflow import config as C
 from gateflow.plans import ordered_replay
 from gateflow.plans import publications as P
+from gateflow.schemas import TABLES
 from gateflow.sources import published
 from gateflow.sources.published import latest_version, publish, publish_given, read_published
 from gateflow.sources.tables import read_table
@@ -55,6 +57,39 @@ def test_a_run_that_stops_halfway_is_not_seen(spark, odd_dir, scratch, monkeypat
     assert P.publish_commands(spark, scratch, commands) == before[0] + 1
 
 
+def test_a_batch_writes_only_the_buckets_of_its_items(spark, odd_dir, scratch):
+    publish_given(spark, scratch, odd_dir, [*P.STATE, *P.LOGS])
+    commands = read_table(spark, odd_dir, "user_actions")
+    P.publish_commands(spark, scratch, commands.limit(0), n_buckets=8)
+    _, before = latest_version(spark, scratch)
+    rows = {name: read_published(spark, scratch, name).collect() for name in P.STATE}
+    assert Counter(rows["order_items"]) == Counter(read_table(spark, odd_dir, "order_items").select("*").collect())
+    assert {published.n_buckets_of(before[name]) for name in P.STATE} == {8}
+
+    done = next(r for r in rows["order_items"] if r.status == C.STATUS_DONE and r.item_id)
+    one = commands.filter("action = 'archive'").limit(1)
+    one = one.withColumns({"item_id": F.lit(f" {done.item_id} "), "role": F.lit(C.ROLE_MANAGEMENT)})
+    P.publish_commands(spark, scratch, one)
+    _, after = latest_version(spark, scratch)
+    bucket = one.select(published.bucket_of("item_id", 8)).first()[0]
+    for name in P.STATE:
+        assert {f.rsplit("=", 1)[1] for f in set(before[name]) ^ set(after[name])} == {str(bucket)}
+    archive = read_published(spark, scratch, "finished_items").collect()
+    new = [r for r in archive if r.row_seq > max(r.row_seq for r in rows["finished_items"])]
+    assert [r.item_id for r in new] == [done.item_id.strip()]
+
+
+def test_emptied_tables_and_rows_without_an_id_in_buckets(spark, scratch):
+    items = spark.createDataFrame([(1, None, *[None] * 9), (2, "A-1", *[None] * 9), (3, " A-1 ", *[None] * 9)], TABLES["order_items"])
+    publish(spark, scratch, changed={"order_items": items}, n_buckets=4, buckets=range(4))
+    one = items.select(published.bucket_of("item_id", 4).alias("b"), "row_seq").filter("row_seq = 2").first().b
+    assert {r.row_seq for r in published.read_buckets(spark, scratch, "order_items", 4, [one]).collect()} >= {2, 3}
+    publish(spark, scratch, changed={"order_items": items.limit(0)}, n_buckets=4, buckets=range(4))
+    assert read_published(spark, scratch, "order_items").isEmpty()
+    publish(spark, scratch, {"order_items": items})
+    assert read_published(spark, scratch, "order_items").count() == 3
+
+
 def test_import_repair_and_status_share_the_writer(spark, odd_dir, scratch):
     publish_given(spark, scratch, odd_dir, [*P.STATE, "mirror_items"])
     P.publish_repair(spark, scratch)
