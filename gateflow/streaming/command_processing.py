@@ -28,7 +28,7 @@ from gateflow.schemas import USER_ACTIONS
 from gateflow.session import checkpoint_dir
 from gateflow.sources.published import publish
 from gateflow.sources.tables import read_table
-from gateflow.streaming.common import batch_path, file_stream, new_run_dir, read_batches, run_available
+from gateflow.streaming.common import batch_path, file_stream, new_run_dir, read_batches, run_available, table_files
 
 
 def _of_items(table: DataFrame, ids: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_command_processing_job(spark: SparkSession, folder: str) -> DataFrame
     """Processes all submitted commands, publishes the tables that they leave, and reports every known item."""
     run = new_run_dir(spark, "command-processing")
     sheets = read_table(spark, folder, "order_items"), read_table(spark, folder, "finished_items", optional=True)
-    run_available(start_command_processing(spark, folder, *sheets, run, glob="user_actions.parquet"))
+    run_available(start_command_processing(spark, table_files(folder, "user_actions"), *sheets, run))
     logs = {name: read_table(spark, folder, name, optional=True) for name in ("change_log", "gate_checks", "rework_entries")}
     tables, added = current_tables(spark, run, *sheets, read_table(spark, folder, "mirror_items"), logs)
     publish(spark, f"{run}/published", tables, added)

@@ -24,7 +24,7 @@ from gateflow.plans.items import active_items
 from gateflow.schemas import EXPORT_ROWS
 from gateflow.session import checkpoint_dir
 from gateflow.sources.tables import parse_exports, read_table
-from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, read_batches, run_available
+from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, read_batches, run_available, table_files
 
 _PLACE = ["file_name", "line_no"]
 
@@ -115,15 +115,8 @@ def monitor_result(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def stream_monitor_refresh_job(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     run = new_run_dir(spark, "monitor-refresh")
-    q = start_monitor_refresh(
-        spark,
-        folder,
-        read_table(spark, folder, "order_items"),
-        run,
-        as_of,
-        glob="export_rows.parquet",
-    )
-    run_available(q)
+    items = read_table(spark, folder, "order_items")
+    run_available(start_monitor_refresh(spark, table_files(folder, "export_rows"), items, run, as_of))
     return monitor_result(spark, run)
 
 

@@ -19,6 +19,7 @@ from gateflow.plans import ingest as G
 from gateflow.plans import items as I
 from gateflow.plans import mirror as M
 from gateflow.plans.ordered_replay import final_states
+from gateflow.schemas import TABLES
 from gateflow.sources.tables import read_table
 from gateflow.streaming import audit_mirror, command_processing, monitor_refresh, signoff_counts
 from gateflow.streaming.common import run_available
@@ -171,3 +172,23 @@ def test_monitor_refresh_over_csv_exports(spark, odd_dir):
         read_table(spark, odd_dir, "export_rows"), base, archive, read_table(spark, odd_dir, "mirror_items")
     )
     _same(got, I.contract_monitor(I.active_items(imported.items)))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (monitor_refresh.stream_monitor_refresh_job, "export_rows"),
+        (audit_mirror.stream_audit_mirror_job, "change_log"),
+        (command_processing.stream_command_processing_job, "user_actions"),
+    ],
+)
+def test_tables_kept_as_folders_of_files(spark, odd_dir, scratch, job, table):
+    for name in TABLES:
+        if name != table:
+            os.symlink(f"{odd_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    os.mkdir(f"{scratch}/{table}.parquet")
+    for i, piece in enumerate(_split(f"{odd_dir}/{table}.parquet", 2)):
+        _write(f"{scratch}/{table}.parquet", i, piece)
+    want = job(spark, odd_dir)
+    assert not want.isEmpty()
+    _same(job(spark, scratch), want)
