@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gateflow.functions.dates import parse_sheet_time
 from gateflow.schemas import GATE_CHECKS
-from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, run_available
+from gateflow.streaming.common import batch_path, file_stream, latest_batch, new_run_dir, run_available, table_files
 
 
 def hourly_counts(rows: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def signoff_counts_result(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def stream_signoff_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "signoff-counts")
-    run_available(start_signoff_counts(spark, folder, run, glob="gate_checks.parquet"))
+    run_available(start_signoff_counts(spark, table_files(folder, "gate_checks"), run))
     return signoff_counts_result(spark, run)
 
 

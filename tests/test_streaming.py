@@ -177,6 +177,7 @@ def test_monitor_refresh_over_csv_exports(spark, odd_dir):
 @pytest.mark.parametrize(
     "job, table",
     [
+        (signoff_counts.stream_signoff_counts_job, "gate_checks"),
         (monitor_refresh.stream_monitor_refresh_job, "export_rows"),
         (audit_mirror.stream_audit_mirror_job, "change_log"),
         (command_processing.stream_command_processing_job, "user_actions"),
