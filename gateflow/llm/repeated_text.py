@@ -6,12 +6,13 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 
 1. The anchor of a window is its 16-byte substring with the smallest hash.
    Equal windows have equal anchors.  Windows in a row with one anchor make a
-   segment.  Anchors that two documents share are found by counting hashes.
+   segment.  Only hashes and places are sent to find anchors that two documents share.
    Where an anchor's segments are too many for one task, their windows are
    dealt out again by their two smallest hashes, then by more.
 2. Segments with a shared anchor are gathered by anchor, equal ones once.
    Blocks of them get a suffix array, in which equal windows are neighbours,
-   and so each window learns the smallest id that has it.
+   and so each window learns the smallest id that has it.  Stretches without a
+   window of another one, by hashes, or equal to it from end to end need none.
 3. Each document looks up its segments and drops the windows of smaller ids.
 """
 
@@ -23,7 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +36,7 @@ _ANCHOR = 16
 _STEP = 1 << 23  # bytes of a text that are searched for anchors at a time; places fit in 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
 BLOCK = 200_000  # bytes under one suffix array; one anchor has no more
-BROADCAST_ANCHORS = 2_000_000  # more rows than this are joined by a shuffle
+BROADCAST_ANCHORS = 2_000_000  # more places of shared anchors than this are joined by a shuffle
 BROADCAST_ROWS = 300_000
 
 
@@ -89,37 +90,62 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return np.split(owner[at], np.cumsum(windows)[:-1])
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Whole rows, their text and rank, and a hash of the text that tells rows with equal ids apart."""
-    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    return docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), rank.alias("_rank"), F.xxhash64(text_col).alias("_row"))
+def _window_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of strings with these sizes: the string's number and the window's start in it."""
+    windows = sizes - WINDOW + 1
+    number = np.repeat(np.arange(len(sizes)), windows)
+    return number, np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
 
 
-def _segments_of(docs: DataFrame, text_col: str, only_anchors: bool) -> DataFrame:
-    """A row per segment; with ``only_anchors``, a row per different anchor of a document."""
+def _met_twice(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, start and whether its hash occurs twice, of each window of the strings."""
+    sizes = np.array([len(s) for s in strings])
+    number, start = _window_places(sizes)
+    parts = _hashes(np.frombuffer(b"".join(strings), np.uint8))
+    at = start + (np.cumsum(sizes) - sizes)[number]
+    hashes = parts[at]
+    for offset in (_ANCHOR, 2 * _ANCHOR, WINDOW - _ANCHOR):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + parts[at + offset]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    twice = np.zeros(len(hashes), bool)
+    twice[order] = np.append(same, False) | np.append(False, same)
+    return number, start, twice
+
+
+def least_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
+    """The same as ``first_owners``, with a suffix array only of the stretches that overlap others.
+
+    Most texts meet by chance and have no window in common, and most stretches
+    that two texts share are equal from end to end.
+    """
+    number, start, twice = _met_twice(texts)
+    result = owners[number]
+    begins = np.flatnonzero(twice & ((start == 0) | ~np.append(False, twice[:-1])))
+    ends = np.flatnonzero(twice & np.append((start[1:] == 0) | ~twice[1:], True)) + 1
+    if len(begins):
+        places = zip(number[begins].tolist(), start[begins].tolist(), (ends - begins).tolist(), strict=True)
+        stretches = [texts[i][a : a + n + WINDOW - 1] for i, a, n in places]
+        known: dict[bytes, int] = {}
+        which = np.array([known.setdefault(s, len(known)) for s in stretches])
+        least = np.full(len(known), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, result[begins])
+        different = list(known)
+        inner, _, again = _met_twice(different)
+        found: list = least.tolist()
+        overlapping = np.unique(inner[again])
+        if len(overlapping):
+            for i, x in zip(overlapping.tolist(), first_owners([different[i] for i in overlapping], least[overlapping]), strict=True):
+                found[i] = x
+        for a, b, i in zip(begins.tolist(), ends.tolist(), which.tolist(), strict=True):
+            result[a:b] = found[i]
+    return np.split(result, np.flatnonzero(start == 0)[1:])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                rows = batch.slice(at, 128)
-                texts = [(t or "").encode() for t in rows.column("text").to_pylist()]
-                found = [segments(t) for t in texts]
-                if only_anchors:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.unique(a) for a, _, _ in found]))], ["anchor"])
-                    continue
-                counts = [len(a) for a, _, _ in found]
-                before = np.cumsum([0, *map(len, texts)])[:-1]
-                anchors, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
-                sizes = ends - starts
-                offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-                places = np.repeat((starts + np.repeat(before, counts) - offsets[:-1]).astype(np.int32), sizes) + np.arange(offsets[-1], dtype=np.int32)
-                data = np.frombuffer(b"".join(texts), np.uint8)[places]
-                strings = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                ids = [pa.array(np.repeat(rows.column(c).to_numpy(), counts)) for c in ("_rank", "_row")]
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(anchors), pa.array(starts), strings], ["_rank", "_row", "anchor", "start", "segment"])
 
-    source = docs.select("_rank", "_row", F.col(text_col).alias("text"))
-    return source.mapInArrow(cut, "anchor long" if only_anchors else "_rank long, _row long, anchor long, start long, segment binary")
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Whole rows, their text and rank, and a hash of the text that tells rows with equal ids apart."""
+    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
+    return docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), rank.alias("_rank"), F.xxhash64(text_col).alias("_row"))
 
 
 def _places_of(docs: DataFrame, text_col: str) -> DataFrame:
@@ -143,25 +169,33 @@ def _row_key() -> Column:
     return F.xxhash64("_rank", "_row")
 
 
-def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame:
-    """The segments at given places, for more anchors than a task could know.
+def _shared_places(docs: DataFrame, text_col: str) -> DataFrame:
+    """For each row, ``places`` of the segments whose anchor another row has too.  Only numbers are sent."""
+    same = Window.partitionBy("anchor")
+    found = _places_of(docs, text_col).withColumns({"first": F.min("row_key").over(same), "last": F.max("row_key").over(same)})
+    return found.filter("first < last").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
 
-    Only numbers are sent to find a row's places; then each text is sent once.
-    (Rows with equal keys would only get some more segments of their own text.)
-    """
-    places = places.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+
+def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame:
+    """The segments at given places.  (Rows with equal keys would only get some more segments of their own text.)"""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 rows = batch.slice(at, 128)
-                out = []
-                for rank, row, text, found in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-                    data = (text or "").encode()
-                    out += [(rank, row, p["anchor"], p["start"], data[p["start"] : p["start"] + p["size"]]) for p in found if p["start"] + WINDOW <= len(data)]
-                columns = zip(*out, strict=True) if out else [[]] * 5
-                kinds = [*[pa.int64()] * 4, pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["_rank", "_row", "anchor", "start", "segment"])
+                texts = [(t or "").encode() for t in rows.column("text").to_pylist()]
+                lengths, counts = np.array([len(t) for t in texts]), np.diff(rows.column("places").offsets.to_numpy())
+                number = np.repeat(np.arange(len(texts)), counts)
+                anchors, starts, sizes = (rows.column("places").flatten().field(c).to_numpy() for c in ("anchor", "start", "size"))
+                inside = starts + sizes <= lengths[number]
+                number, anchors, starts, sizes = number[inside], anchors[inside], starts[inside], sizes[inside]
+                offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+                begins = np.cumsum(lengths)[number] - lengths[number] + starts
+                taken = np.repeat((begins - offsets[:-1]).astype(np.int32), sizes) + np.arange(offsets[-1], dtype=np.int32)
+                data = np.frombuffer(b"".join(texts), np.uint8)[taken]
+                strings = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                ids = [rows.column(c).take(pa.array(number)) for c in ("_rank", "_row")]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(anchors), pa.array(starts, pa.int64()), strings], ["_rank", "_row", "anchor", "start", "segment"])
 
     source = docs.select("_rank", "_row", F.col(text_col).alias("text"), _row_key().alias("row_key")).join(places, "row_key")
     return source.select("_rank", "_row", "text", "places").mapInArrow(cut, "_rank long, _row long, anchor long, start long, segment binary")
@@ -170,11 +204,9 @@ def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame
 def split_segments(strings: list[bytes], n_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same ``n_least`` smallest hashes: the string's number, a key of the hashes, start and end."""
     sizes = np.array([len(s) for s in strings])
-    windows = sizes - WINDOW + 1
-    number = np.repeat(np.arange(len(strings)), windows)
-    start = np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
+    number, start = _window_places(sizes)
     hashes = _hashes(np.frombuffer(b"".join(strings), np.uint8)).view(np.uint64)
-    of_window = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW - _ANCHOR + 1)[start + np.repeat(np.cumsum(sizes) - sizes, windows)]
+    of_window = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW - _ANCHOR + 1)[start + (np.cumsum(sizes) - sizes)[number]]
     keys = np.full(len(number), n_least, np.uint64)
     for column in np.sort(of_window, 1)[:, :n_least].T:
         keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + column
@@ -231,7 +263,9 @@ def _owned(distinct: DataFrame) -> DataFrame:
         texts, found = [r[1] for r in alone], [[(0, len(r[1]), r[2])] for r in alone]
         if rows:
             _, several, least, greatest = zip(*rows, strict=True)
-            for text, owners, most in zip(several, first_owners(list(several), np.array(least)), greatest, strict=True):
+            for text, owners, most in zip(several, least_owners(list(several), np.array(least)), greatest, strict=True):
+                if owners.min() >= most:
+                    continue
                 cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
                 runs = [(int(a), int(b) - 1 + WINDOW, int(owners[a])) for a, b in zip(cuts, cuts[1:], strict=False) if owners[a] < most]
                 if runs:
@@ -263,12 +297,9 @@ def _owned(distinct: DataFrame) -> DataFrame:
 
 def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     """``_rank``, ``_row`` and ``_spans``: the stretches to remove of each document that has any."""
-    shared = _segments_of(docs, text_col, True).groupBy("anchor").count().filter("count > 1").select("anchor")
-    shared = written(shared, "shared-anchors")
-    if shared.count() <= BROADCAST_ANCHORS:
-        found = _segments_of(docs, text_col, False).join(F.broadcast(shared), "anchor")
-    else:
-        found = _segments_at(docs, _places_of(docs, text_col).join(shared, "anchor"), text_col)
+    places = written(_shared_places(docs, text_col), "shared-places")
+    few = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
+    found = _segments_at(docs, F.broadcast(places) if few else places.hint("merge"), text_col)
     found = written(found, "shared-segments")
     found = fitting_segments(found)
     distinct = found.groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))

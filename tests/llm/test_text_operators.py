@@ -280,6 +280,28 @@ def test_a_common_phrase_does_not_gather_in_one_block(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in repeated_text.cut_repeats(docs).select("doc_id", "cut.n_removed").collect()} == want
 
 
+def test_only_overlapping_stretches_get_a_suffix_array(monkeypatch):
+    sorted_bytes = []
+    plain = repeated_text.first_owners
+
+    def counted(texts, owners):
+        sorted_bytes.append(sum(map(len, texts)))
+        return plain(texts, owners)
+
+    rng = random.Random(8)
+    # Made-up texts: most share 20 bytes only, some a long stretch, and three overlap each other.
+    texts = ["".join(rng.choices("abcdefgh", k=60)).encode() + b"a phrase of 20 bytes" for _ in range(200)]
+    texts += [b"x" + t[:70] for t in texts[:20]]
+    long = "".join(rng.choices("abcdefgh", k=90)).encode()
+    texts += [long[:70] + b"!", b"?" + long[10:], long[5:80]]
+    owners = np.array(rng.sample(range(1000), len(texts)))
+    want = plain(texts, owners)
+    monkeypatch.setattr(repeated_text, "first_owners", counted)
+    got = repeated_text.least_owners(texts, owners)
+    assert [g.tolist() for g in got] == [w.tolist() for w in want]
+    assert 0 < sum(sorted_bytes) < 300
+
+
 def test_rows_with_null_ids_are_told_apart(spark):
     docs = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
     assert repeated_text._keyed(docs, "doc_id", "text").select("_rank", "_row").distinct().count() == 3000
