@@ -6,10 +6,11 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 
 1. The anchor of a window is its 16-byte substring with the smallest hash.
    Equal windows have equal anchors.  Windows in a row with one anchor make a
-   segment.  Only hashes and places are sent to find anchors that two documents share.
+   segment.  Only hashes and places are sent to find segments that a smaller id
+   has from end to end, which go as they are, and anchors that different segments share.
    Where an anchor's segments are too many for one task, their windows are
    dealt out again by their two smallest hashes, then by more.
-2. Segments with a shared anchor are gathered by anchor, equal ones once.
+2. Of different segments with one anchor, the text of the smallest id's is gathered.
    Blocks of them get a suffix array, in which equal windows are neighbours,
    and so each window learns the smallest id that has it.  Stretches without a
    window of another one, by hashes, or equal to it from end to end need none.
@@ -33,11 +34,13 @@ from gateflow.llm.tables import read_text_table, written
 
 WINDOW = 50  # bytes
 _ANCHOR = 16
-_STEP = 1 << 23  # bytes of a text that are searched for anchors at a time; places fit in 24 bits
+_ANCHOR_BITS = np.uint64((1 << 40) - 1)  # of an anchor's hash; different anchors with one hash only cost some time
+_STEP = 1 << 15  # bytes that are searched for anchors at a time: few enough for a processor's cache, and places fit in 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
 BLOCK = 200_000  # bytes under one suffix array; one anchor has no more
 BROADCAST_ANCHORS = 2_000_000  # more places of shared anchors than this are joined by a shuffle
 BROADCAST_ROWS = 300_000
+_ALONE = 10_000  # segments that are held back before they are sent on
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -50,23 +53,56 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _window_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of strings with these sizes: the string's number and the window's start in it."""
+    windows = sizes - WINDOW + 1
+    number = np.repeat(np.arange(len(sizes)), windows)
+    return number, np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
+def _segments_of_pieces(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
+    """The same as ``segments_of``, for pieces of texts: the text's number, where the piece starts in it, and its bytes."""
+    text, offset = np.array([p[:2] for p in pieces]).T
+    sizes = np.array([len(p[2]) for p in pieces])
+    hashes = _hashes(np.frombuffer(b"".join(p[2] for p in pieces), np.uint8))
+    least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)  # of equal hashes the first
+    width, windows = 1, len(hashes) - (WINDOW - _ANCHOR)
+    while 2 * width <= WINDOW - _ANCHOR + 1:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = np.minimum(least[:windows], least[-windows:])
+    number, start = _window_places(sizes)
+    at = start + (np.cumsum(sizes) - sizes)[number]
+    anchor_at = (least[at] & _PLACE).astype(np.int64)
+    first = np.flatnonzero((start == 0) | np.append(True, anchor_at[1:] != anchor_at[:-1]))
+    begins, ends = at[first], at[np.append(first[1:], len(at)) - 1] + WINDOW
+    strings = (ends - begins).astype(np.uint64)
+    for reach in range(0, 2 * WINDOW, _ANCHOR):  # these substrings cover the longest segment
+        strings = (strings ^ (strings >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[np.minimum(begins + reach, ends - _ANCHOR)]
+    number = number[first]
+    anchors = (hashes[anchor_at[first]] & _ANCHOR_BITS).view(np.int64)
+    return text[number], anchors, strings.view(np.int64), start[first] + offset[number], ends - begins
+
+
+def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Each run of windows with one anchor: the text's number, hashes of the anchor and of the whole run, start and size."""
+    found, block, held = [], [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, len(text) - WINDOW + 1, _STEP):
+            block.append((i, at, text[at : at + _STEP + WINDOW - 1]))
+            held += len(block[-1][2])
+            if held >= _STEP:
+                found.append(_segments_of_pieces(block))
+                block, held = [], 0
+    if block:
+        found.append(_segments_of_pieces(block))
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 5
+
+
 def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, start and end of each run of windows with one anchor."""
-    found = []
-    for at in range(0, len(data) - WINDOW + 1, _STEP):
-        hashes = _hashes(np.frombuffer(data, np.uint8, min(_STEP + WINDOW - 1, len(data) - at), at))
-        least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)  # of equal hashes the first
-        width, windows = 1, len(hashes) - (WINDOW - _ANCHOR)
-        while 2 * width <= WINDOW - _ANCHOR + 1:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        least = np.minimum(least[:windows], least[-windows:])
-        starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        ends = np.append(starts[1:], windows) + WINDOW - 1
-        found.append((hashes[(least[starts] & _PLACE).astype(np.int64)].view(np.int64), starts + at, ends + at))
-    if not found:
-        return (np.zeros(0, np.int64),) * 3
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+    _, anchors, _, starts, sizes = segments_of([data])
+    return anchors, starts, starts + sizes
 
 
 def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -90,13 +126,6 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return np.split(owner[at], np.cumsum(windows)[:-1])
 
 
-def _window_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of strings with these sizes: the string's number and the window's start in it."""
-    windows = sizes - WINDOW + 1
-    number = np.repeat(np.arange(len(sizes)), windows)
-    return number, np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
-
-
 def _met_twice(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number, start and whether its hash occurs twice, of each window of the strings."""
     sizes = np.array([len(s) for s in strings])
@@ -149,35 +178,43 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _places_of(docs: DataFrame, text_col: str) -> DataFrame:
-    """Anchor, start and end of each segment, with one number that stands for the row."""
+    """Place of each segment, with a hash of its anchor and one of the whole segment."""
+    names = ["_rank", "_row", "start", "size", "anchor", "string"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 rows = batch.slice(at, 128)
-                found = [segments((t or "").encode()) for t in rows.column("text").to_pylist()]
-                key = np.repeat(rows.column("row_key").to_numpy(), [len(a) for a, _, _ in found])
-                anchors, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
-                columns = [pa.array(key), pa.array(anchors), pa.array(starts, pa.int32()), pa.array(ends - starts, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["row_key", "anchor", "start", "size"])
-
-    source = docs.select(_row_key().alias("row_key"), F.col(text_col).alias("text"))
-    return source.mapInArrow(find, "row_key long, anchor long, start int, size int")
-
+                number, anchors, strings, starts, sizes = segments_of([(t or "").encode() for t in rows.column("text").to_pylist()])
+                ids = [rows.column(c).take(pa.array(number)) for c in ("_rank", "_row")]
+                places = [pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())]
+                yield pa.RecordBatch.from_arrays([*ids, *places, pa.array(anchors), pa.array(strings)], names)
 
-def _row_key() -> Column:
-    return F.xxhash64("_rank", "_row")
+    source = docs.select("_rank", "_row", F.col(text_col).alias("text"))
+    return source.mapInArrow(find, "_rank long, _row long, start int, size int, anchor long, string long")
 
 
 def _shared_places(docs: DataFrame, text_col: str) -> DataFrame:
-    """For each row, ``places`` of the segments whose anchor another row has too.  Only numbers are sent."""
-    same = Window.partitionBy("anchor")
-    found = _places_of(docs, text_col).withColumns({"first": F.min("row_key").over(same), "last": F.max("row_key").over(same)})
-    return found.filter("first < last").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+    """For each row, its segments that need a closer look.  Only numbers are sent.
+
+    ``copies`` has the stretches of segments that a smaller id has from end to
+    end.  ``places`` has those that no smaller id has, but whose anchor stands in
+    a different segment of another row, so that some of their windows may be there.
+    """
+    same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "string")
+    found = _places_of(docs, text_col).withColumns({"first": F.min("_rank").over(same), "last": F.max("_rank").over(same)}).filter("first < last")
+    found = found.withColumn("least", F.min("_rank").over(equal))  # the rows of an anchor are together already
+    found = found.withColumn("several", F.min("string").over(same) < F.max("string").over(same))
+    copied = F.col("_rank") > F.col("least")
+    found = found.filter(copied | F.col("several"))
+    return found.groupBy("_rank", "_row").agg(
+        F.collect_set(F.when(copied, F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("copies"),
+        F.collect_set(F.when(~copied, F.struct("anchor", "start", "size"))).alias("places"),
+    )
 
 
 def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame:
-    """The segments at given places.  (Rows with equal keys would only get some more segments of their own text.)"""
+    """The segments at given places."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +234,7 @@ def _segments_at(docs: DataFrame, places: DataFrame, text_col: str) -> DataFrame
                 ids = [rows.column(c).take(pa.array(number)) for c in ("_rank", "_row")]
                 yield pa.RecordBatch.from_arrays([*ids, pa.array(anchors), pa.array(starts, pa.int64()), strings], ["_rank", "_row", "anchor", "start", "segment"])
 
-    source = docs.select("_rank", "_row", F.col(text_col).alias("text"), _row_key().alias("row_key")).join(places, "row_key")
+    source = docs.select("_rank", "_row", F.col(text_col).alias("text")).join(places, ["_rank", "_row"])
     return source.select("_rank", "_row", "text", "places").mapInArrow(cut, "_rank long, _row long, anchor long, start long, segment binary")
 
 
@@ -286,7 +323,7 @@ def _owned(distinct: DataFrame) -> DataFrame:
             else:
                 block += group
                 held += sum(len(r[1]) for r in group)
-            if held >= BLOCK or len(alone) >= BLOCK:
+            if held >= BLOCK or len(alone) >= _ALONE:
                 yield settle(block, alone)
                 block, alone, held = [], [], 0
         yield settle(block, alone)
@@ -295,11 +332,23 @@ def _owned(distinct: DataFrame) -> DataFrame:
     return dealt.mapInArrow(sort, "segment binary, runs array<struct<begin: int, end: int, owner: long>>")
 
 
+def _united(spans: list[dict]) -> list[int]:
+    """Start and end of each maximal stretch that the spans cover, in a row."""
+    out: list[int] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if out and start <= out[-1]:
+            out[-1] = max(end, out[-1])
+        else:
+            out += start, end
+    return out
+
+
 def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
-    """``_rank``, ``_row`` and ``_spans``: the stretches to remove of each document that has any."""
+    """``_rank``, ``_row`` and ``_edges``: start and end of each stretch to remove, for documents that have any."""
     places = written(_shared_places(docs, text_col), "shared-places")
-    few = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
-    found = _segments_at(docs, F.broadcast(places) if few else places.hint("merge"), text_col)
+    unsettled = places.filter(F.size("places") > 0).select("_rank", "_row", "places")
+    few = unsettled.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
+    found = _segments_at(docs, F.broadcast(unsettled) if few else unsettled.hint("merge"), text_col)
     found = written(found, "shared-segments")
     found = fitting_segments(found)
     distinct = found.groupBy("anchor", "segment").agg(F.min("_rank").alias("least"), F.max("_rank").alias("greatest"))
@@ -308,18 +357,18 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     hits = found.select("_rank", "_row", F.col("start").cast("int").alias("start"), key).join(owned, "key")
     hits = hits.select("_rank", "_row", "start", F.explode("runs").alias("run")).filter("run.owner < _rank")
     span = F.struct((F.col("start") + F.col("run.begin")).alias("start"), (F.col("start") + F.col("run.end")).alias("end"))
-    return written(hits.groupBy("_rank", "_row").agg(F.collect_list(span).alias("_spans")), "repeats")
+    spans = hits.groupBy("_rank", "_row").agg(F.collect_set(span).alias("_spans"))
+    spans = spans.unionByName(places.filter(F.size("copies") > 0).select("_rank", "_row", F.col("copies").alias("_spans")))
+    spans = spans.groupBy("_rank", "_row").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
 
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                edges = pa.array(map(_united, rows.column("_spans").to_pylist()), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([rows.column("_rank"), rows.column("_row"), edges], ["_rank", "_row", "_edges"])
 
-def _united(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal stretches that the spans cover."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
+    return written(spans.mapInArrow(unite, "_rank long, _row long, _edges array<int>"), "repeats")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "cut") -> DataFrame:
@@ -334,7 +383,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = _keyed(docs, id_col, text_col)
     spans = _repeats(rows, "text")
     few = spans.count() <= BROADCAST_ROWS
-    rows = rows.join(F.broadcast(spans) if few else spans, ["_rank", "_row"], "left").select("doc", "_spans")
+    rows = rows.join(F.broadcast(spans) if few else spans, ["_rank", "_row"], "left").select("doc", "_edges")
     cut = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -342,11 +391,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 out = []
-                for text, found in zip(part.column("doc").field(text_col).to_pylist(), part.column("_spans").to_pylist(), strict=True):
-                    data, stretches = (text or "").encode(), _united(found or [])
-                    edges = [0, *(x for s in stretches for x in s), len(data)]
+                for text, found in zip(part.column("doc").field(text_col).to_pylist(), part.column("_edges").to_pylist(), strict=True):
+                    data = (text or "").encode()
+                    edges = [0, *(found or []), len(data)]
                     kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                    out.append((len(data), len(data) - len(kept), len(stretches), kept))
+                    out.append((len(data), len(data) - len(kept), len(edges) // 2 - 1, kept))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(out, cut)], ["doc", "cut"])
 
     schema = T.StructType([T.StructField("doc", docs.select("*").schema), *T.StructType.fromDDL("cut struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")])

@@ -302,6 +302,27 @@ def test_only_overlapping_stretches_get_a_suffix_array(monkeypatch):
     assert 0 < sum(sorted_bytes) < 300
 
 
+def test_copies_are_settled_without_their_text(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choices("abcdefgh", k=400))  # made up, like its copies with another beginning or end
+    docs = spark.createDataFrame([(i, text) for i in range(20)] + [(20, text[9:]), (21, text[:-9])], "doc_id long, text string")
+    places = repeated_text._shared_places(repeated_text._keyed(docs, "doc_id", "text"), "text").collect()
+    looked_at = {r["_rank"]: sum(p["size"] for p in r.places) for r in places}
+    assert all(looked_at[i] == 0 for i in range(1, 20))
+    assert 0 < looked_at[20] < 200 and 0 < looked_at[21] < 200
+    removed = {r.doc_id: r.n_removed for r in repeated_text.cut_repeats(docs).select("doc_id", "cut.n_removed").collect()}
+    assert removed == {0: 0, **dict.fromkeys(range(1, 20), 400), 20: 391, 21: 391}
+
+
+def test_each_window_lies_in_one_segment(monkeypatch):
+    monkeypatch.setattr(repeated_text, "_STEP", 300)
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abc", k=k)).encode() for k in (0, 49, 50, 299, 348, 349, 350, 2000)]
+    number, _, _, starts, sizes = repeated_text.segments_of(texts)
+    windows = [(i, w) for i, a, n in zip(number.tolist(), starts.tolist(), sizes.tolist(), strict=True) for w in range(a, a + n - 49)]
+    assert windows == [(i, w) for i, t in enumerate(texts) for w in range(len(t) - 49)]
+
+
 def test_rows_with_null_ids_are_told_apart(spark):
     docs = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
     assert repeated_text._keyed(docs, "doc_id", "text").select("_rank", "_row").distinct().count() == 3000
