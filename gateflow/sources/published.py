@@ -88,11 +88,17 @@ def _commit(spark: SparkSession, root: str, version: int, folders: dict[str, lis
     record.write.mode("errorifexists").parquet(f"{root}/commits/version={version}")
 
 
-def _write_buckets(rows: DataFrame, path: str, n_buckets: int) -> list[str]:
-    """Writes a folder for each bucket that has rows."""
+def _write_buckets(rows: DataFrame, path: str, n_buckets: int, from_buckets: DataFrame | None = None) -> list[str]:
+    """Writes a folder for each bucket that has rows.
+
+    Rows ``from_buckets`` lie together already, so they are written without a
+    shuffle: a bucket gets a file from each task that reads some of its rows.
+    """
     spark, path = rows.sparkSession, f"{path}/buckets={n_buckets}"
     rows = rows.withColumn("bucket", bucket_of("item_id", n_buckets))
     dealt = rows.repartition("bucket", F.floor(F.col("row_seq") / _FILE_POSITIONS))
+    if from_buckets is not None:
+        dealt = dealt.unionByName(from_buckets.withColumn("bucket", bucket_of("item_id", n_buckets)))
     dealt.write.partitionBy("bucket").parquet(path)
     found = spark.read.schema("bucket int").parquet(path).distinct().collect()
     return sorted(f"{path}/bucket={r.bucket}" for r in found)
@@ -107,13 +113,15 @@ def publish(
     changed: dict[str, DataFrame] | None = None,
     n_buckets: int = 0,
     buckets: Iterable[int] = (),
+    unchanged: dict[str, DataFrame] | None = None,
 ) -> int:
     """Publishes new contents of some tables and new rows of others together; returns the version.
 
     Tables in ``given`` are read from the folders named there.  Those in
     ``changed`` get new contents for some ``buckets`` of ``n_buckets`` only; a
-    table that wasn't kept in as many is written whole, once.  A replaced
-    table stays in its buckets.
+    table that wasn't kept in as many is written whole, once.  Rows of these
+    buckets that stay as they are can be given apart, as ``unchanged``, which
+    saves a shuffle.  A replaced table stays in its buckets.
     """
     version, folders = latest_version(spark, root)
     folders, buckets = folders | (given or {}), sorted(set(buckets))
@@ -121,11 +129,12 @@ def publish(
     for name, table in ((replaced or {}) | (appended or {}) | (changed or {})).items():
         table, path, old = table.select(*TABLES[name].fieldNames()), f"{data}/{name}", folders.get(name, [])
         if name in (changed or {}):
+            stays = (unchanged or {}).get(name)
             kept = _outside(old, buckets) if n_buckets_of(old) == n_buckets else []
             if old and n_buckets_of(old) != n_buckets:
-                rest = ~bucket_of("item_id", n_buckets).isin(buckets)
-                table = table.unionByName(_read(spark, name, old).filter(rest))
-            folders[name] = [*kept, *_write_buckets(table, path, n_buckets)]
+                rest = _read(spark, name, old).filter(~bucket_of("item_id", n_buckets).isin(buckets))
+                table, stays = table.unionByName(rest if stays is None else rest.unionByName(stays)), None
+            folders[name] = [*kept, *_write_buckets(table, path, n_buckets, stays)]
         elif name in (replaced or {}) and n_buckets_of(old):
             folders[name] = _write_buckets(table, path, n_buckets_of(old))
         else:

@@ -79,6 +79,25 @@ def test_a_batch_writes_only_the_buckets_of_its_items(spark, odd_dir, scratch):
     assert [r.item_id for r in new] == [done.item_id.strip()]
 
 
+def test_a_batch_works_on_the_rows_of_its_items_only(spark, odd_dir, scratch, monkeypatch):
+    items = spark.createDataFrame([(i, f" A-{i // 2} ", *[None] * 9) for i in range(1, 40)], TABLES["order_items"])
+    publish_given(spark, scratch, f"{scratch}/nowhere", [*P.STATE, *P.LOGS])
+    publish(spark, scratch, {"order_items": items})
+    command = read_table(spark, odd_dir, "user_actions").filter("action = 'flag_rework'").limit(1).withColumns({"item_id": F.lit("A-3"), "role": F.lit(C.ROLE_MANAGEMENT)})
+    sizes, whole = [], P.known_items
+
+    def known_items(order_items, finished_items):
+        sizes.append(order_items.count())
+        return whole(order_items, finished_items)
+
+    monkeypatch.setattr(P, "known_items", known_items)
+    for _ in range(2):  # from a table without buckets, then from one with them
+        P.publish_commands(spark, scratch, command, n_buckets=1)
+        # Of the named item one row is left; all others keep theirs.
+        assert sorted(r.row_seq for r in read_published(spark, scratch, "order_items").collect()) == [i for i in range(1, 40) if i != 7]
+    assert sizes == [2, 1]
+
+
 def test_emptied_tables_and_rows_without_an_id_in_buckets(spark, scratch):
     items = spark.createDataFrame([(1, None, *[None] * 9), (2, "A-1", *[None] * 9), (3, " A-1 ", *[None] * 9)], TABLES["order_items"])
     publish(spark, scratch, changed={"order_items": items}, n_buckets=4, buckets=range(4))
