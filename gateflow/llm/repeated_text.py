@@ -7,7 +7,9 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 1. The anchor of a window is its 16-byte substring with the smallest hash.
    Equal windows have equal anchors.  Windows in a row with one anchor make a
    segment.  Only hashes and places are sent to find segments that a smaller id
-   has from end to end, which go as they are, and anchors that different segments share.
+   has from end to end, which go as they are, and different segments that share
+   an anchor and the 16 bytes before or after it, as all with an equal window do.
+   Anchors take turns, so that only a part of all segments is on disk at a time.
    Where an anchor's segments are too many for one task, their windows are
    dealt out again by their two smallest hashes, then by more.
 2. Of different segments with one anchor, the text of the smallest id's is gathered.
@@ -20,6 +22,7 @@ anywhere, so the strings are first dealt out such that equal ones meet:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -35,8 +38,10 @@ from gateflow.llm.tables import read_text_table, written
 WINDOW = 50  # bytes
 _ANCHOR = 16
 _ANCHOR_BITS = np.uint64((1 << 40) - 1)  # of an anchor's hash; different anchors with one hash only cost some time
+_SIDE_BITS = 16  # of the hashes of what stands before and after an anchor
 _STEP = 1 << 15  # bytes that are searched for anchors at a time: few enough for a processor's cache, and places fit in 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
+TURNS = 3  # the segments of a third of all anchors are on disk at a time
 BLOCK = 200_000  # bytes under one suffix array; one anchor has no more
 BROADCAST_ANCHORS = 2_000_000  # more places of shared anchors than this are joined by a shuffle
 BROADCAST_ROWS = 300_000
@@ -79,13 +84,26 @@ def _segments_of_pieces(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarra
     strings = (ends - begins).astype(np.uint64)
     for reach in range(0, 2 * WINDOW, _ANCHOR):  # these substrings cover the longest segment
         strings = (strings ^ (strings >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[np.minimum(begins + reach, ends - _ANCHOR)]
-    number = number[first]
-    anchors = (hashes[anchor_at[first]] & _ANCHOR_BITS).view(np.int64)
-    return text[number], anchors, strings.view(np.int64), start[first] + offset[number], ends - begins
+    number, at = number[first], anchor_at[first]
+    before = np.where(at - _ANCHOR >= begins, _side(hashes[np.maximum(at - _ANCHOR, 0)]), 0)
+    after = np.where(at + 2 * _ANCHOR <= ends, _side(hashes[np.minimum(at + _ANCHOR, len(hashes) - 1)]), 0)
+    strings = strings << np.uint64(_SIDE_BITS) | before.astype(np.uint64)
+    anchors = (hashes[at] & _ANCHOR_BITS).view(np.int64)
+    return text[number], anchors, strings.view(np.int64), after, start[first] + offset[number], ends - begins
 
 
-def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Each run of windows with one anchor: the text's number, hashes of the anchor and of the whole run, start and size."""
+def _side(hashes: np.ndarray) -> np.ndarray:
+    """Some bits of hashes, never 0, which stands for bytes that are not in the segment."""
+    return np.maximum((hashes >> np.uint64(64 - _SIDE_BITS)).astype(np.int64), 1)
+
+
+def _hashed_segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Each run of windows with one anchor: the text's number, three hashes, start and size.
+
+    The hashes are those of the anchor, of the whole run, and of the 16 bytes
+    after the anchor.  The last bits of the second are a hash of the 16 bytes
+    before the anchor.
+    """
     found, block, held = [], [], 0
     for i, text in enumerate(texts):
         for at in range(0, len(text) - WINDOW + 1, _STEP):
@@ -96,7 +114,13 @@ def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
                 block, held = [], 0
     if block:
         found.append(_segments_of_pieces(block))
-    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 5
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 6
+
+
+def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Each run of windows with one anchor: the text's number, hashes of the anchor and of the whole run, start and size."""
+    number, anchors, strings, _, starts, sizes = _hashed_segments(texts)
+    return number, anchors, strings, starts, sizes
 
 
 def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,38 +201,52 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), rank.alias("_rank"), F.xxhash64(text_col).alias("_row"))
 
 
-def _places_of(docs: DataFrame, text_col: str) -> DataFrame:
-    """Place of each segment, with a hash of its anchor and one of the whole segment."""
-    names = ["_rank", "_row", "start", "size", "anchor", "string"]
+def _places_of(docs: DataFrame, text_col: str, turn: int | None) -> DataFrame:
+    """Place of each segment, with hashes of its anchor, of the whole segment and of what follows the anchor.
+
+    With a ``turn``, only of the anchors that have it.
+    """
+    names = ["_rank", "_row", "start", "tail", "anchor", "string"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 rows = batch.slice(at, 128)
-                number, anchors, strings, starts, sizes = segments_of([(t or "").encode() for t in rows.column("text").to_pylist()])
+                found = _hashed_segments([(t or "").encode() for t in rows.column("text").to_pylist()])
+                if turn is not None:
+                    found = tuple(x[found[1] % TURNS == turn] for x in found)
+                number, anchors, strings, after, starts, sizes = found
                 ids = [rows.column(c).take(pa.array(number)) for c in ("_rank", "_row")]
-                places = [pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())]
-                yield pa.RecordBatch.from_arrays([*ids, *places, pa.array(anchors), pa.array(strings)], names)
+                tails = pa.array(after << 8 | sizes, pa.int32())  # one number of both, as all segments are sent
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(starts, pa.int32()), tails, pa.array(anchors), pa.array(strings)], names)
 
     source = docs.select("_rank", "_row", F.col(text_col).alias("text"))
-    return source.mapInArrow(find, "_rank long, _row long, start int, size int, anchor long, string long")
+    return source.mapInArrow(find, "_rank long, _row long, start int, tail int, anchor long, string long")
 
 
-def _shared_places(docs: DataFrame, text_col: str) -> DataFrame:
+def _shared_places(docs: DataFrame, text_col: str, turn: int | None = None) -> DataFrame:
     """For each row, its segments that need a closer look.  Only numbers are sent.
 
     ``copies`` has the stretches of segments that a smaller id has from end to
-    end.  ``places`` has those that no smaller id has, but whose anchor stands in
-    a different segment of another row, so that some of their windows may be there.
+    end, as ``start * 256 + size``.  ``places`` has those that no smaller id has,
+    but whose anchor stands, after or before the same bytes, in a different
+    segment of another row, so that some of their windows may be there.
     """
     same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "string")
-    found = _places_of(docs, text_col).withColumns({"first": F.min("_rank").over(same), "last": F.max("_rank").over(same)}).filter("first < last")
+    found = _places_of(docs, text_col, turn).withColumns({"first": F.min("_rank").over(same), "last": F.max("_rank").over(same)}).filter("first < last")
     found = found.withColumn("least", F.min("_rank").over(equal))  # the rows of an anchor are together already
     found = found.withColumn("several", F.min("string").over(same) < F.max("string").over(same))
     copied = F.col("_rank") > F.col("least")
     found = found.filter(copied | F.col("several"))
+    sides = {"before": F.col("string").bitwiseAND((1 << _SIDE_BITS) - 1), "after": F.shiftright("tail", 8)}
+    found = found.withColumns(sides | {"size": F.col("tail").bitwiseAND(255)})
+    for side in sides:
+        alike = Window.partitionBy("anchor", side)
+        met = (F.min("string").over(alike) < F.max("string").over(alike)) & (F.min("_rank").over(alike) < F.max("_rank").over(alike))
+        found = found.withColumn(f"met_{side}", (F.col(side) != 0) & met)
+    found = found.filter(copied | F.col("met_before") | F.col("met_after"))
     return found.groupBy("_rank", "_row").agg(
-        F.collect_set(F.when(copied, F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("copies"),
+        F.collect_set(F.when(copied, F.col("start").cast("long") * 256 + F.col("size"))).alias("copies"),
         F.collect_set(F.when(~copied, F.struct("anchor", "start", "size"))).alias("places"),
     )
 
@@ -332,22 +370,22 @@ def _owned(distinct: DataFrame) -> DataFrame:
     return dealt.mapInArrow(sort, "segment binary, runs array<struct<begin: int, end: int, owner: long>>")
 
 
-def _united(spans: list[dict]) -> list[int]:
-    """Start and end of each maximal stretch that the spans cover, in a row."""
-    out: list[int] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1]:
-            out[-1] = max(end, out[-1])
-        else:
-            out += start, end
-    return out
+def _united(number: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal stretches that spans of numbered texts cover: the text's number, start and end."""
+    base = number.astype(np.int64) << 32  # texts in a row, too far apart to touch
+    order = np.argsort(base + starts)
+    starts, ends = (base + starts)[order], np.maximum.accumulate((base + ends)[order])
+    first = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])) if len(starts) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    number = starts[first] >> 32
+    return number, starts[first] - (number << 32), ends[last] - (number << 32)
 
 
 def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     """``_rank``, ``_row`` and ``_edges``: start and end of each stretch to remove, for documents that have any."""
-    places = written(_shared_places(docs, text_col), "shared-places")
-    unsettled = places.filter(F.size("places") > 0).select("_rank", "_row", "places")
-    few = unsettled.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
+    places = reduce(DataFrame.unionByName, [written(_shared_places(docs, text_col, turn), "shared-places") for turn in range(TURNS)])
+    unsettled = places.filter(F.size("places") > 0).groupBy("_rank", "_row").agg(F.flatten(F.collect_list("places")).alias("places"))
+    few = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
     found = _segments_at(docs, F.broadcast(unsettled) if few else unsettled.hint("merge"), text_col)
     found = written(found, "shared-segments")
     found = fitting_segments(found)
@@ -356,7 +394,7 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
     owned = _owned(distinct).select(key, "runs")
     hits = found.select("_rank", "_row", F.col("start").cast("int").alias("start"), key).join(owned, "key")
     hits = hits.select("_rank", "_row", "start", F.explode("runs").alias("run")).filter("run.owner < _rank")
-    span = F.struct((F.col("start") + F.col("run.begin")).alias("start"), (F.col("start") + F.col("run.end")).alias("end"))
+    span = (F.col("start") + F.col("run.begin")).cast("long") * 256 + F.col("run.end") - F.col("run.begin")
     spans = hits.groupBy("_rank", "_row").agg(F.collect_set(span).alias("_spans"))
     spans = spans.unionByName(places.filter(F.size("copies") > 0).select("_rank", "_row", F.col("copies").alias("_spans")))
     spans = spans.groupBy("_rank", "_row").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
@@ -365,7 +403,11 @@ def _repeats(docs: DataFrame, text_col: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                edges = pa.array(map(_united, rows.column("_spans").to_pylist()), pa.list_(pa.int32()))
+                counts = np.diff(rows.column("_spans").offsets.to_numpy())
+                spans = rows.column("_spans").flatten().to_numpy()
+                number, starts, ends = _united(np.repeat(np.arange(len(counts)), counts), spans >> 8, (spans >> 8) + (spans & 255))
+                offsets = np.searchsorted(number, np.arange(len(counts) + 1)) * 2
+                edges = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.column_stack([starts, ends]).ravel(), pa.int32()))
                 yield pa.RecordBatch.from_arrays([rows.column("_rank"), rows.column("_row"), edges], ["_rank", "_row", "_edges"])
 
     return written(spans.mapInArrow(unite, "_rank long, _row long, _edges array<int>"), "repeats")

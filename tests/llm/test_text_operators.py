@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -23,7 +24,7 @@ from gateflow.llm import (
     url_rules,
 )
 from gateflow.llm.suffix_arrays import suffix_array
-from gateflow.llm.tables import free_name, tokenizer_text
+from gateflow.llm.tables import free_name, tokenizer_text, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, key string, cut string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -314,6 +315,38 @@ def test_copies_are_settled_without_their_text(spark):
     assert removed == {0: 0, **dict.fromkeys(range(1, 20), 400), 20: 391, 21: 391}
 
 
+def test_a_short_phrase_alone_needs_no_text(spark):
+    rng = random.Random(11)
+    # Made-up texts that share 20 bytes only: less than a window, but more than an anchor.
+    texts = ["".join(rng.choices("abcdefgh", k=60)) + "a phrase of 20 bytes" + "".join(rng.choices("abcdefgh", k=60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repeated_text._shared_places(repeated_text._keyed(docs, "doc_id", "text"), "text").isEmpty()
+
+
+def test_every_anchor_has_one_turn(docs):
+    rows = repeated_text._keyed(docs, "doc_id", "text")
+    turns = [repeated_text._places_of(rows, "text", turn).collect() for turn in range(repeated_text.TURNS)]
+    assert all(turns)
+    assert sorted(r for rows_ in turns for r in rows_) == sorted(repeated_text._places_of(rows, "text", None).collect())
+    anchors = [{r.anchor for r in rows_} for rows_ in turns]
+    assert len(set.union(*anchors)) == sum(map(len, anchors))
+
+
+def test_shuffle_files_go_when_a_table_is_written(spark):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return {b for b in blocks.split() if b.startswith("shuffle_")}
+
+    before = shuffled()
+    df = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    table = written(df, "counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 7
+
+
 def test_each_window_lies_in_one_segment(monkeypatch):
     monkeypatch.setattr(repeated_text, "_STEP", 300)
     rng = random.Random(10)
